@@ -109,29 +109,37 @@ def _title(x: str) -> str:
     return f"CASE WHEN {x} IS NULL THEN NULL ELSE {_TITLE.format(x=x)} END"
 
 
-TYPED_CTE = rf"""
-typed AS (
-  SELECT transaction_id,
-    TRY_CAST(NULLIF(regexp_extract(regexp_replace(purchase_date, '^\s+|\s+$', '', 'g'),
-             '(?s)^(\d{{4}}-\d{{1,2}}-\d{{1,2}})([T ].*)?$', 1), '') AS DATE) AS purchase_date,
-    customer_id,
-    {_title("trim(country, ' ')")} AS country,
-    trim(branch, ' ') AS branch,
-    trim(product, ' ') AS product,
-    {_title("trim(category, ' ')")} AS category,
-    CASE WHEN regexp_matches(trim(units, ' '), {_DECIMAL_RE})
-         THEN TRY_CAST(regexp_extract(trim(units, ' '), '^([+-]?)', 1)
-                       || COALESCE(NULLIF(regexp_extract(trim(units, ' '), '^[+-]?(\d*)', 1), ''), '0') AS INTEGER)
-    END AS units,
-    CASE WHEN regexp_matches(trim(unit_price, ' '), {_DECIMAL_RE})
-         THEN TRY_CAST(trim(unit_price, ' ') AS DOUBLE) END AS unit_price,
-    CASE WHEN regexp_matches(trim(unit_price, ' '), {_DECIMAL_RE})
-         THEN TRY_CAST(trim(unit_price, ' ') AS DECIMAL(27,10)) END AS _price_exact,
-    trim(channel, ' ') AS channel,
-    trim(payment_method, ' ') AS payment_method,
-    source_file
-  FROM pos_lines
-)"""
+# DuckDB expressions of the per-column cleaning rules over raw pos_lines.
+DATE_EXPR = (r"TRY_CAST(NULLIF(regexp_extract(regexp_replace(purchase_date, '^\s+|\s+$', '', 'g'), "
+             r"'(?s)^(\d{4}-\d{1,2}-\d{1,2})([T ].*)?$', 1), '') AS DATE)")
+UNITS_EXPR = (f"CASE WHEN regexp_matches(trim(units, ' '), {_DECIMAL_RE}) "
+              r"THEN TRY_CAST(regexp_extract(trim(units, ' '), '^([+-]?)', 1) "
+              r"|| COALESCE(NULLIF(regexp_extract(trim(units, ' '), '^[+-]?(\d*)', 1), ''), '0') AS INTEGER) END")
+PRICE_EXPR = (f"CASE WHEN regexp_matches(trim(unit_price, ' '), {_DECIMAL_RE}) "
+              "THEN TRY_CAST(trim(unit_price, ' ') AS DOUBLE) END")
+PRICE_EXACT_EXPR = (f"CASE WHEN regexp_matches(trim(unit_price, ' '), {_DECIMAL_RE}) "
+                    "THEN TRY_CAST(trim(unit_price, ' ') AS DECIMAL(27,10)) END")
+TEXT_EXPRS = {
+    "country": _title("trim(country, ' ')"),
+    "branch": "trim(branch, ' ')",
+    "product": "trim(product, ' ')",
+    "category": _title("trim(category, ' ')"),
+    "channel": "trim(channel, ' ')",
+    "payment_method": "trim(payment_method, ' ')",
+}
+
+
+def select_lines(overrides: dict[str, str], extra: str = "") -> str:
+    """SELECT over pos_lines in table order, replacing some columns by expressions."""
+    columns = ["transaction_id", "purchase_date", "customer_id", "country", "branch", "product",
+               "category", "units", "unit_price", "channel", "payment_method", "source_file"]
+    parts = [f"{overrides[c]} AS {c}" if c in overrides else c for c in columns]
+    return "SELECT " + ", ".join(parts) + extra + " FROM pos_lines"
+
+
+TYPED_CTE = "\ntyped AS (" + select_lines(
+    {**TEXT_EXPRS, "purchase_date": DATE_EXPR, "units": UNITS_EXPR, "unit_price": PRICE_EXPR},
+    extra=f", {PRICE_EXACT_EXPR} AS _price_exact") + ")"
 
 VALID_CTE = TYPED_CTE + """,
 valid AS (
