@@ -48,7 +48,9 @@ def read_message_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if source.endswith(f".{fmt}"):
-        reader = reader.option("basePath", posixpath.dirname(source.rstrip("/")))
+        # One stored file: watch its folder, filtered to the file's name.
+        folder, name = posixpath.split(source.rstrip("/"))
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(source)
 
 
