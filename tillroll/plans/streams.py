@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.context import fresh_dir
+from tillroll.plans.messages import DECODED_CTE, WINDOW_KPIS_SQL
 from tillroll.streaming import archive, kpis
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -44,3 +45,22 @@ def dedup_redelivered_events(spark: SparkSession, data_dir: str, root: str | Non
     q = archive.start_dedup_stream(spark, _source(data_dir), f"{root}/table", f"{root}/checkpoint", AVAILABLE_NOW)
     archive.run_until_caught_up(spark, q)
     return archive.read_deduplicated(spark, f"{root}/table")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the final results.
+# ---------------------------------------------------------------------------
+
+LIVE_KPIS_SQL = WINDOW_KPIS_SQL
+
+EVENT_ARCHIVE_SQL = "WITH " + DECODED_CTE + """
+SELECT msg_partition, msg_offset, transaction_id, customer_id, country, branch, product, category, units,
+       unit_price, line_total, channel, payment_method, ingest_ts, event_ts,
+       CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM decoded"""
+
+DEDUP_REDELIVERED_EVENTS_SQL = "WITH " + DECODED_CTE + """
+SELECT msg_partition, msg_offset, transaction_id, customer_id, country, branch, product, category, units,
+       unit_price, line_total, channel, payment_method, ingest_ts, event_ts
+FROM decoded WHERE payload IS NOT NULL AND octet_length(payload) > 0
+QUALIFY row_number() OVER (PARTITION BY payload ORDER BY ingest_ts, msg_partition, msg_offset) = 1"""
