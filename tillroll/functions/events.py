@@ -18,26 +18,35 @@ def payload_text(payload: Column) -> Column:
     return payload.cast("string")
 
 
-def decode_event(text: Column) -> Column:
-    """Parse one JSON sale event into a struct of typed fields.
+def parse_event(text: Column) -> Column:
+    """Parse one JSON sale event into a struct of typed fields (first pass).
 
-    Fields match by exact name and unknown fields are ignored.  Integer fields
-    accept only JSON integers, decimals are held to cents.  String fields keep
-    only JSON strings: a value that reads like another JSON token is checked
-    against the token's real type (a second, lazy parse of just that field,
-    taken only for such rare values).
+    Fields match by exact name and unknown fields are ignored; integer fields
+    accept only JSON integers and decimals are held to cents.  String fields
+    still need :func:`string_field` to reject non-string tokens.
     """
-    parsed = F.from_json(text, EVENT_SCHEMA)
-    fields = []
-    for name in EVENT_FIELDS:
-        value = parsed[name]
-        if name in EVENT_STRING_FIELDS:
-            token = F.from_json(text, f"`{name}` variant")[name]
-            value = F.when(
-                value.rlike(_NON_STRING_TEXT) & ~F.coalesce(F.schema_of_variant(token) == "STRING", F.lit(False)),
-                F.lit(None).cast("string"),
-            ).otherwise(value)
-        fields.append(value.alias(name))
+    return F.from_json(text, EVENT_SCHEMA)
+
+
+def string_field(text: Column, parsed_value: Column, name: str) -> Column:
+    """Keep a parsed string field only if the JSON token was a string.
+
+    Spark's JSON reader renders a number, boolean, array or object as its
+    text when the target type is STRING.  Only values that read like such a
+    token are checked against the token's real type, by a second parse of
+    that one field; ordinary text never takes that path.
+    """
+    token = F.from_json(text, f"`{name}` variant")[name]
+    suspicious = parsed_value.rlike(_NON_STRING_TEXT)
+    return F.when(suspicious & ~F.coalesce(F.schema_of_variant(token) == "STRING", F.lit(False)),
+                  F.lit(None).cast("string")).otherwise(parsed_value)
+
+
+def decode_event(text: Column) -> Column:
+    """Parse one JSON sale event into a struct of typed fields, strings checked."""
+    parsed = parse_event(text)
+    fields = [(string_field(text, parsed[n], n) if n in EVENT_STRING_FIELDS else parsed[n]).alias(n)
+              for n in EVENT_FIELDS]
     return F.struct(*fields)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_total
 from tillroll.functions.parsing import parse_date_text, parse_price_text, parse_units_text
 from tillroll.functions.text import title_case, trim_spaces
+from tillroll.sources.tables import spread_for_cpu
 from tillroll.schemas import (
     SILVER_COLUMNS,
     TITLE_CASED_COLUMNS,
@@ -123,7 +124,7 @@ def deduplicate(df: DataFrame, key: str = "transaction_id", prefer_latest: str =
 
 def valid_lines(raw: DataFrame) -> DataFrame:
     """Standardised, typed and validated lines with their line totals (no dedup)."""
-    typed = coerce_types(standardize_text(raw))
+    typed = coerce_types(standardize_text(spread_for_cpu(raw)))
     return with_line_total(keep_valid(typed)).select(*VALID_LINE_COLUMNS)
 
 

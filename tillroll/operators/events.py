@@ -10,10 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.events import decode_event, encode_event, is_json_object, payload_text
+from tillroll.functions.events import (
+    decode_event,
+    encode_event,
+    is_json_object,
+    parse_event,
+    payload_text,
+    string_field,
+)
 from tillroll.functions.money import mean_to_cents
 from tillroll.functions.parsing import parse_event_time
-from tillroll.schemas import DECODED_COLUMNS, EVENT_FIELDS
+from tillroll.schemas import DECODED_COLUMNS, EVENT_FIELDS, EVENT_STRING_FIELDS
+from tillroll.sources.tables import spread_for_cpu
 
 WINDOW = "30 seconds"
 SLIDE = "10 seconds"
@@ -26,12 +34,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     One row per message; bad input gives NULLs, never an error.
     ``ingest_ts`` is the broker time, ``event_ts`` the parsed event time.
     """
-    event = decode_event(payload_text(F.col("payload")))
-    return (messages
-            .select("msg_partition", "msg_offset", F.col("broker_ts").alias("ingest_ts"), event.alias("_e"))
-            .select("msg_partition", "msg_offset", "_e.*", "ingest_ts")
-            .withColumn("event_ts", parse_event_time(F.col("timestamp")))
-            .select(*DECODED_COLUMNS))
+    text = payload_text(F.col("payload"))
+    parsed = (spread_for_cpu(messages)
+              .select("msg_partition", "msg_offset", F.col("broker_ts").alias("ingest_ts"),
+                      text.alias("_text"), parse_event(text).alias("_e")))
+    fields = [(string_field(F.col("_text"), F.col(f"_e.{n}"), n) if n in EVENT_STRING_FIELDS
+               else F.col(f"_e.{n}")).alias(n) for n in EVENT_FIELDS]
+    # Event time reads the parsed field directly: a non-string token never
+    # looks like an ISO time, so the string check cannot change the result.
+    event_ts = parse_event_time(F.col("_e.timestamp")).alias("event_ts")
+    return parsed.select("msg_partition", "msg_offset", *fields, "ingest_ts", event_ts)
 
 
 def encode_events(events: DataFrame) -> DataFrame:
