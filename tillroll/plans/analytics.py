@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, customers, directory, sampling, timeseries
+from tillroll.operators import baskets, customers, directory, forecast, sampling, segments, timeseries
 from tillroll.plans.sales import SILVER_CTE, silver
 from tillroll.sources.tables import read_input
 
@@ -104,6 +104,16 @@ def product_pair_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_pair_customers(silver(spark, data_dir))
 
 
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped into four segments by recency, frequency and spend (k-means)."""
+    return segments.customer_segments(silver(spark, data_dir))
+
+
+def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product and branch for the next 14 days, from weekday averages of the last 8 weeks."""
+    return forecast.daily_demand_forecast(silver(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the exact reports.
 # ---------------------------------------------------------------------------
