@@ -3,7 +3,8 @@
 For each (product, branch) the forecast for a coming day is the mean units
 sold on the same weekday over the last ``weeks`` weeks of history, days
 without sales counting as 0.  It is a plain grouped aggregation; each group's
-future days are generated from its own weekday, so no cross join is needed.
+future days are generated and kept where the weekday matches, so no cross
+join is needed.
 Pairs without sales in the history window are forecast at 0 and not listed.
 """
 
@@ -25,7 +26,8 @@ def daily_demand_forecast(silver: DataFrame, horizon_days: int = HORIZON_DAYS, w
     history = silver.filter((F.col("purchase_date") >= start) & (F.col("purchase_date") <= end))
     by_weekday = (history.groupBy("product", "branch", F.dayofweek("purchase_date").alias("_weekday"))
                   .agg((F.sum(F.col("units").cast("bigint")) / F.lit(weeks)).alias("forecast_units")))
-    future = F.filter(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days)),
-                      lambda d: F.dayofweek(d) == F.col("_weekday"))
-    return (by_weekday.select("product", "branch", F.explode(future).alias("day"), "forecast_units")
+    future = F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))).alias("day")
+    return (by_weekday.select("product", "branch", "_weekday", future, "forecast_units")
+            .filter(F.dayofweek("day") == F.col("_weekday"))
+            .select("product", "branch", "day", "forecast_units")
             .orderBy("product", "branch", "day"))
