@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.context import checkpoint_root
 from tillroll.operators.positions import with_global_position
 
 
@@ -79,6 +80,10 @@ def rfm_scores(silver: DataFrame) -> DataFrame:
                     .agg(F.max("purchase_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
                          F.sum("line_total").alias("_monetary"))
                     .withColumn("recency_days", F.datediff(latest, F.col("_last")).cast("int")))
+    # One row per customer, checkpointed so the count and the three sorts
+    # below do not each clean silver again.
+    checkpoint_root(silver.sparkSession)
+    per_customer = per_customer.checkpoint(eager=True)
     n = per_customer.agg(F.count(F.lit(1))).scalar()
     scored = per_customer
     for col, score, descending in [("recency_days", "r_score", True), ("frequency", "f_score", False),
