@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.credentials import SecretModel, find_secrets, label_findings, train_secret_model
 from tillroll.llm.language import identify_language, train_language_filters
 from tillroll.llm.packing import pack_examples
 from tillroll.llm.quality import score_quality, train_byte_network
 from tillroll.llm.simhash import group_near_duplicates
 from tillroll.llm.substrings import remove_repeated_passages
+from tillroll.llm.webpages import extract_main_text
 from tillroll.sources.tables import read_input
 
 
@@ -59,3 +61,24 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(documents).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_main_text(read_input(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").alias("n_chars").cast("long"))
+
+
+def secret_model(documents: DataFrame, sample_rows: int = 20_000) -> SecretModel:
+    """A forest trained on the findings that known formats label in about ``sample_rows`` documents."""
+    share = min(1.0, sample_rows / max(1, documents.count()))
+    sample = documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    few = sample.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 100_000)
+    return train_secret_model(label_findings(sample), few)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret found in the documents: its place in the text, in characters, and the forest's score."""
+    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_secrets(documents, secret_model(documents))
+    return found.select("doc_id", F.explode("secrets").alias("secret")).select("doc_id", "secret.*")
