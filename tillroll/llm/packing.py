@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import IS_SPACE, flat_bytes, ragged, slices
+from tillroll.llm.text import IS_SPACE, encode_chunks, flat_bytes, slices
 
 CACHED_CHUNKS = 400_000
 _tokenizers: dict[str, ChunkTokenizer] = {}
@@ -46,18 +46,7 @@ class ChunkTokenizer:
         cut[:-2] = (data[:-1] == 0x20) & self.visible[data[1:]] if len(data) > 1 else False
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
-        if len(bounds) < 2:
-            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        chunks = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
-        coded = chunks.dictionary_encode()
-        distinct = self._ids(coded.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
-        ids = np.frombuffer(b"".join(distinct), np.uint32)
-        codes = coded.indices.to_numpy()
-        per_chunk = lengths[codes]
-        ends = np.concatenate([[0], np.cumsum(per_chunk)])
-        return ids[ragged((np.cumsum(lengths) - lengths)[codes], per_chunk)], ends[np.searchsorted(bounds, offsets)]
+        return encode_chunks(data, bounds, offsets, self._ids)
 
     def _ids(self, chunks: list[bytes]) -> list[bytes]:
         known = self.known

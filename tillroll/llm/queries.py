@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.credentials import SecretModel, find_secrets, label_findings, train_secret_model
 from tillroll.llm.language import identify_language, train_language_filters
+from tillroll.llm.near_vectors import link_near_vectors
+from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.packing import pack_examples
+from tillroll.llm.pieces import add_decoded_text, add_piece_ids, load_pieces
 from tillroll.llm.quality import score_quality, train_byte_network
 from tillroll.llm.simhash import group_near_duplicates
 from tillroll.llm.substrings import remove_repeated_passages
@@ -82,3 +85,22 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
     found = find_secrets(documents, secret_model(documents))
     return found.select("doc_id", F.explode("secrets").alias("secret")).select("doc_id", "secret.*")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings at a cosine of 0.9 or more."""
+    return link_near_vectors(read_input(spark, data_dir, "embeddings"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every one whose id is divisible by 20."""
+    return nearest_neighbours(read_input(spark, data_dir, "embeddings"), lambda vec_id: vec_id % 20 == 0)
+
+
+def document_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives the text back."""
+    pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = add_decoded_text(add_piece_ids(documents, pieces), pieces)
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_ids"),
+                          (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("restored"))

@@ -63,3 +63,22 @@ def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     joined = np.append(data, np.uint8(0x20))[ragged(starts, lengths)]
     joined[offsets[1:] - 1] = 0x20
     return joined, offsets
+
+
+def encode_chunks(data: np.ndarray, bounds: np.ndarray, offsets: np.ndarray, ids_of) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of texts cut at ``bounds``: ``ids_of`` gets each distinct chunk once and returns its packed 32-bit ids.
+
+    Returns all ids, one text after another, and the offset of each text in them.
+    """
+    if len(bounds) < 2:
+        return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
+    chunks = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+    coded = chunks.dictionary_encode()
+    distinct = ids_of(coded.dictionary.to_pylist())
+    lengths = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
+    codes = coded.indices.to_numpy()
+    per_chunk = lengths[codes]
+    ends = np.concatenate([[0], np.cumsum(per_chunk)])
+    ids = np.frombuffer(b"".join(distinct), np.uint32)
+    return ids[ragged((np.cumsum(lengths) - lengths)[codes], per_chunk)], ends[np.searchsorted(bounds, offsets)]
