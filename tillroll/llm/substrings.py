@@ -118,7 +118,7 @@ def pack_runs(window: int):
                     alone = single[source]
                     hashes = word_hashes(joined, *(x[alone] for x in bounds))
                     bucket[alone] = hashes.view(np.int64)
-                key, doc = (part.column(c).to_numpy()[row[source]] for c in ("key", "doc"))
+                key, doc = (part.column(c).to_numpy()[row[source]].astype(np.int64) for c in ("key", "doc"))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bucket), pa.array(key), pa.array(doc), pa.array(start.astype(np.int64)),
                      pa.array(packed, pa.binary())], ["bucket", "key", "doc", "start", "words"])
@@ -200,14 +200,15 @@ def remove_repeated_passages(
     """
     added = ("n_words", "n_removed", "kept_text")
     df = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in added])
-    key = F.xxhash64(F.col(id_col), F.col(text_col))
-    texts = df.select(key.alias("key"), F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    runs = stored(
-        texts.dropna().mapInArrow(find_runs(window), "key long, doc long, start long, windows long, minimiser long, digest long"),
-        "window-runs")
-    shared = runs.groupBy("minimiser").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    owned = (runs.groupBy("minimiser", "digest").agg(F.min("doc").alias("owner"))
-             .join(shared.select("minimiser"), "minimiser"))
+    # both joins with the texts start from the same columns, so that Spark shuffles the texts once
+    keyed = df.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("_key"), *df.columns)
+    texts = keyed.select(F.col("_key").alias("key"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    found = stored(
+        texts.withColumn("doc", F.col("doc").cast("long")).dropna().mapInArrow(
+            find_runs(window), "key long, doc long, start long, windows long, minimiser long, digest long"), "window-runs")
+    shared = found.groupBy("minimiser").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    runs = stored(found.join(shared.select("minimiser"), "minimiser"), "shared-runs")
+    owned = runs.groupBy("minimiser", "digest").agg(F.min("doc").alias("owner"))
     crowds = owned.groupBy("minimiser").agg(F.count("*").alias("variants"))
     judged = runs.join(owned.join(crowds, "minimiser"), ["minimiser", "digest"])
     copies = judged.where("doc > owner").select(
@@ -223,7 +224,7 @@ def remove_repeated_passages(
     def keep(text: pa.Array, removed: pa.Array) -> pa.Array:
         return keep_words(text, removed)
 
-    told = df.withColumn("_key", key).join(removed.withColumnRenamed("key", "_key"), "_key", "left")
+    told = keyed.join(removed.withColumnRenamed("key", "_key"), "_key", "left")
     kept = keep.asNondeterministic()(F.col(text_col), F.col("removed"))
     return told.withColumn("_kept", kept).select(
         *[F.col(f"`{c}`") for c in df.columns], *[F.col(f"_kept.{c}").alias(c) for c in added])
