@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.text import encode_chunks, flat_bytes, ragged, slices
 
 SPACE = "▁"  # stands for a space in pieces
-SLICE = 24 << 20
+WORDS_AT_ONCE = 500_000  # bytes of distinct words matched together
 CACHED_WORDS = 400_000
 
 
@@ -108,7 +108,7 @@ def stay_apart(table: PieceTable, left: np.ndarray, right: np.ndarray) -> np.nda
     """
     apart = np.ones(len(left), bool)
     active, limit = np.arange(len(left)), np.full(len(left), np.iinfo(np.int64).max)
-    left, right = left.copy(), right.copy()
+    left, right = left.astype(np.int64), right.astype(np.int64)
     while len(active):
         key = left * len(table.lengths) + right
         at = np.minimum(np.searchsorted(table.pairs, key), len(table.pairs) - 1)
@@ -150,7 +150,7 @@ def occurrences(table: PieceTable, letters: np.ndarray) -> tuple[np.ndarray, np.
         return low
 
     first, last = bound(False), bound(True)
-    return np.repeat(column, last - first), suffixes[ragged(first, last - first)]
+    return np.repeat(column.astype(np.int32), last - first), suffixes[ragged(first, last - first)].astype(np.int32)
 
 
 def encode_words(table: PieceTable, words: list[bytes]) -> list[bytes]:
@@ -214,14 +214,19 @@ def encode(table: PieceTable, column: pa.Array) -> pa.Array:
 
     def ids_of(words: list[bytes]) -> list[bytes]:
         new = [w for w in words if w not in table.known]
-        fresh = dict(zip(new, encode_words(table, new), strict=True)) if new else {}
+        part = np.cumsum([len(w) for w in new]) // WORDS_AT_ONCE
+        edges = np.searchsorted(part, np.arange(part[-1] + 2)).tolist() if new else []
+        fresh = {}
+        for low, high in zip(edges, edges[1:], strict=False):
+            if low < high:
+                fresh.update(zip(new[low:high], encode_words(table, new[low:high]), strict=True))
         found = [fresh[w] if w in fresh else table.known[w] for w in words]
         if len(table.known) < CACHED_WORDS:
             table.known.update(fresh)
         return found
 
     parts = []
-    for start, stop in slices(column, SLICE):
+    for start, stop in slices(column):
         data, offsets = flat_bytes(pc.replace_substring(column.slice(start, stop - start), SPACE, " "))
         filled = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][filled], 0x20)
