@@ -242,9 +242,17 @@ def encode(table: PieceTable, column: pa.Array) -> pa.Array:
 
 def decode(table: PieceTable, ids: pa.Array) -> pa.Array:
     """The text of every list of ids, without the space that encoding put in front."""
-    spelled = table.spelled
-    joined = (b"".join([spelled[i] for i in row or ()]) for row in ids.to_pylist())
-    return pa.array([text.decode("utf-8", "replace").removeprefix(" ") for text in joined], pa.string())
+    sizes = np.array([len(x) for x in table.spelled])
+    places, spelled = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(table.spelled), np.uint8)
+    texts = []
+    for start in range(0, len(ids), 500):
+        rows = ids.slice(start, 500)
+        tokens = rows.flatten().to_numpy(zero_copy_only=False)
+        raw = spelled[ragged(places[tokens], sizes[tokens])].tobytes()
+        ends = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])
+        cuts = np.concatenate([[0], np.cumsum(sizes[tokens])])[ends].tolist()
+        texts += [raw[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(cuts, cuts[1:], strict=False)]
+    return pa.array(texts, pa.string())
 
 
 def add_piece_ids(df: DataFrame, table: PieceTable, text_col: str = "text") -> DataFrame:
