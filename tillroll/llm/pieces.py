@@ -14,6 +14,7 @@ from tillroll.llm.text import encode_chunks, flat_bytes, ragged, slices
 
 SPACE = "▁"  # stands for a space in pieces
 WORDS_AT_ONCE = 500_000  # bytes of distinct words matched together
+SLICE = 16 << 20
 CACHED_WORDS = 400_000
 
 
@@ -226,7 +227,7 @@ def encode(table: PieceTable, column: pa.Array) -> pa.Array:
         return found
 
     parts = []
-    for start, stop in slices(column):
+    for start, stop in slices(column, SLICE):
         data, offsets = flat_bytes(pc.replace_substring(column.slice(start, stop - start), SPACE, " "))
         filled = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][filled], 0x20)

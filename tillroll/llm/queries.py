@@ -16,6 +16,7 @@ from tillroll.llm.pieces import add_decoded_text, add_piece_ids, load_pieces
 from tillroll.llm.quality import score_quality, train_byte_network
 from tillroll.llm.simhash import group_near_duplicates
 from tillroll.llm.substrings import remove_repeated_passages
+from tillroll.llm.text import small_batches
 from tillroll.llm.webpages import extract_main_text
 from tillroll.sources.tables import read_input
 
@@ -25,17 +26,23 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str, batch_rows: int = 1000) -> DataFrame:
+    """A table of long texts, which go to Python in batches of ``batch_rows`` rows."""
+    small_batches(spark, batch_rows)
+    return read_input(spark, data_dir, name)
+
+
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, one row per piece with its ids' CRC-32."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack_examples(read_input(spark, data_dir, "documents"), tokenizer)
+    pieces = pack_examples(read_texts(spark, data_dir, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled ones outside the held-out quarter."""
-    documents = read_input(spark, data_dir, "documents")
+    documents = read_texts(spark, data_dir, "documents")
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
     filters = train_language_filters(documents.where(~held_out))
     told = identify_language(documents.select("doc_id", held_out.alias("held_out"), "text"), filters)
@@ -44,7 +51,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from labels outside the held-out third."""
-    documents = read_input(spark, data_dir, "documents")
+    documents = read_texts(spark, data_dir, "documents")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
     labels = read_input(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
     net = train_byte_network(documents.select("doc_id", "text").join(labels, "doc_id"))
@@ -55,20 +62,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's 64-bit fingerprint of three-word shingles and its group at two differing bits."""
-    groups = group_near_duplicates(read_input(spark, data_dir, "documents"))
+    groups = group_near_duplicates(read_texts(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words left in every document without 50-word windows that an earlier document holds, as counts and a digest."""
-    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_texts(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(documents).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = extract_main_text(read_input(spark, data_dir, "pages").select("page_id", "url", "html"))
+    pages = extract_main_text(read_texts(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").alias("n_chars").cast("long"))
 
 
@@ -82,7 +89,7 @@ def secret_model(documents: DataFrame, sample_rows: int = 20_000) -> SecretModel
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every secret found in the documents: its place in the text, in characters, and the forest's score."""
-    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_texts(spark, data_dir, "documents").select("doc_id", "text")
     found = find_secrets(documents, secret_model(documents))
     return found.select("doc_id", F.explode("secrets").alias("secret")).select("doc_id", "secret.*")
 
@@ -100,7 +107,7 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives the text back."""
     pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_texts(spark, data_dir, "documents", 4000).select("doc_id", "text")
     decoded = add_decoded_text(add_piece_ids(documents, pieces), pieces)
     return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_ids"),
                           (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("restored"))
