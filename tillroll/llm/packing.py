@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.text import IS_SPACE, encode_chunks, flat_bytes, slices
 
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 150_000
 _tokenizers: dict[str, ChunkTokenizer] = {}
 
 
@@ -209,7 +209,7 @@ def pack_examples(
 
         for batch in batches:
             kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4]
-            for start, end in slices(batch.column(1)):
+            for start, end in slices(batch.column(1), 4 << 20):
                 part = batch.slice(start, end - start)
                 ids, ends = tokenizer.encode(part.column(1))
                 ask, ask_ends = tokenizer.encode(part.column(2)) if prompt_col else (ids[:0], np.zeros_like(ends))

@@ -14,7 +14,7 @@ from tillroll.llm.text import flat_bytes, joined_words, ragged, slices, word_spa
 
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 GRAM = 16  # words of the sequence whose smallest hash is a window's minimiser
-BUFFER_WORDS = 2_000_000
+BUFFER_WORDS = 400_000
 
 
 def powers(count: int) -> np.ndarray:
