@@ -185,15 +185,16 @@ def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, width:
     Returns their ``width`` best nodes as ``id``, ``ids`` and ``scores``.
     """
     offers = links_of(graph).join(points, "id").withColumns({"asks": F.lit(False), "offers": F.lit(True)})
-    pool = graph.join(queries.select("id"), "id", "left_semi")
-    asked = None
+    # the graph's own scores are for lifted vectors, so a query first asks at its node and at that node's neighbours
+    asked = graph.join(queries.select("id"), "id", "left_semi").select("id", F.array_append("ids", F.col("id")).alias("ids"))
+    fresh, pool = asked, None
     for _ in range(hops):
-        fresh = pool if asked is None else (pool.join(asked, "id").select(
-            "id", F.array_except("ids", "asked").alias("ids"), "scores"))
         asks = links_of(fresh).select(F.col("id").alias("centre"), F.col("centre").alias("id")).join(queries, "id").withColumns(
             {"asks": F.lit(True), "offers": F.lit(False)})
-        asked = pool.select("id", F.col("ids").alias("asked"))
-        pool = stored(keep_best(pool.union(meet(offers.unionByName(asks), 20)), width), "pool")
+        met = meet(offers.unionByName(asks), 20)
+        pool = stored(keep_best(met if pool is None else pool.union(met), width), "pool")
+        fresh = pool.join(asked.withColumnRenamed("ids", "asked"), "id").select("id", F.array_except("ids", "asked").alias("ids"))
+        asked = pool.select("id", "ids")
     return pool
 
 
