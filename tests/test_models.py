@@ -33,12 +33,9 @@ def test_forecast_equals_brute_force_weekday_means(spark, sf0001):
     for product, branch, day, units in spark_rows(silver.select("product", "branch", "purchase_date", "units")):
         if as_of - dt.timedelta(days=55) <= day <= as_of:
             history[(product, branch, day.isoweekday())] += units
-    expected = {}
-    for (product, branch, weekday), total in history.items():
-        for k in range(1, 15):
-            day = as_of + dt.timedelta(days=k)
-            if day.isoweekday() == weekday:
-                expected[(product, branch, day)] = total / 8
+    days = [as_of + dt.timedelta(days=k) for k in range(1, 15)]
+    expected = {(product, branch, day): history.get((product, branch, day.isoweekday()), 0) / 8
+                for product, branch in {key[:2] for key in history} for day in days}
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in expected)
 

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import PRICE_DECIMAL
 
 MONEY = "decimal(18,2)"
+# keeps all the decimals a double can hold of ordinary prices; larger prices have fewer
+FINE_PRICE = "decimal(27,16)"
 
 
 def line_total(units: Column, unit_price: Column) -> Column:
     """units x unit_price, rounded half-up to cents, as DECIMAL(18,2).
 
     The price double is turned back into its shortest decimal text value, so a
-    price read from '14.05' multiplies as exactly 14.05.
+    price read from '14.05' multiplies as exactly 14.05.  A total too large for
+    the type is NULL.
     """
-    exact = units.cast("decimal(10,0)") * unit_price.cast(PRICE_DECIMAL)
-    return F.round(exact, 2).try_cast(MONEY)
+    count = units.cast("decimal(10,0)")
+    fine, large = (F.round(count * unit_price.try_cast(kind), 2) for kind in (FINE_PRICE, PRICE_DECIMAL))
+    return F.coalesce(fine.try_cast(MONEY), large.try_cast(MONEY))
 
 
 def mean_to_cents(total: Column, count: Column) -> Column:

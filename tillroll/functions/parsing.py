@@ -17,7 +17,7 @@ from tillroll.functions.text import strip_whitespace, trim_spaces
 DATE_TEXT_PATTERN = r"(?s)^(\d{4}-\d{1,2}-\d{1,2})(?:[T ].*)?$"
 
 # A plain decimal number: optional sign, digits with an optional '.' fraction.
-DECIMAL_TEXT_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 # Exact working type for prices: 17 integer digits and 10 decimals, so that
 # units (an int) times a price still fits DECIMAL(38, 10) without rounding.
@@ -50,7 +50,7 @@ def parse_price_text(col: Column) -> Column:
 # an optional zone 'Z' or +HH:mm / -HH:mm.  No zone means UTC.
 EVENT_TIME_PATTERN = (
     r"^(?<date>\d{4}-\d{2}-\d{2})[T ](?<time>\d{2}:\d{2}:\d{2})(?<frac>\.\d{1,6})?"
-    r"(?<zone>Z|[+-]\d{2}:\d{2})?$"
+    r"(?<zone>Z|[+-]\d{2}:\d{2})?\z"
 )
 # After the first rewrite: a zone-less text ends with the time or fraction.
 _NO_ZONE_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)$"

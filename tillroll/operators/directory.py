@@ -55,10 +55,9 @@ def catalog_coverage(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 def price_deviation(silver: DataFrame, catalog: DataFrame, tolerance: float = 0.20) -> DataFrame:
     """Silver lines priced more than ``tolerance`` away from the catalog list price.
 
-    The catalog is a fixed, small table, so it is broadcast; the sales side is
-    never shuffled.
+    Spark broadcasts the catalog while it is small.
     """
-    prices = F.broadcast(catalog.select("product", "list_price"))
+    prices = catalog.select("product", "list_price")
     deviation = F.col("unit_price") / F.col("list_price") - 1
     return (silver.select("transaction_id", "product", "unit_price")
             .join(prices, "product")

@@ -21,7 +21,6 @@ from tillroll.functions.events import (
 from tillroll.functions.money import mean_to_cents
 from tillroll.functions.parsing import parse_event_time
 from tillroll.schemas import DECODED_COLUMNS, EVENT_FIELDS, EVENT_STRING_FIELDS
-from tillroll.sources.tables import spread_for_cpu
 
 WINDOW = "30 seconds"
 SLIDE = "10 seconds"
@@ -35,7 +34,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``ingest_ts`` is the broker time, ``event_ts`` the parsed event time.
     """
     text = payload_text(F.col("payload"))
-    parsed = (spread_for_cpu(messages)
+    parsed = (messages
               .select("msg_partition", "msg_offset", F.col("broker_ts").alias("ingest_ts"),
                       text.alias("_text"), parse_event(text).alias("_e")))
     fields = [(string_field(F.col("_text"), F.col(f"_e.{n}"), n) if n in EVENT_STRING_FIELDS
@@ -175,7 +174,7 @@ def duplicate_message_audit(messages: DataFrame) -> DataFrame:
 
 def line_total_mismatch(events: DataFrame) -> DataFrame:
     """Events whose sender-computed total differs from units x price rounded to cents."""
-    expected = F.round(F.col("units").cast("decimal(10,0)") * F.col("unit_price"), 2).cast("decimal(18,2)")
+    expected = F.round(F.col("units").cast("decimal(10,0)") * F.col("unit_price"), 2).try_cast("decimal(18,2)")
     return (events.withColumn("expected_total", expected)
             .filter(F.col("units").isNotNull() & F.col("unit_price").isNotNull() & F.col("line_total").isNotNull()
                     & (F.col("line_total") != F.col("expected_total")))

@@ -76,7 +76,7 @@ def channel_share(silver: DataFrame) -> DataFrame:
     groups = silver.groupBy("channel").agg(M.revenue_sum())
     total = silver.agg(F.sum("line_total")).scalar()
     return (groups
-            .withColumn("revenue_share", F.col("_revenue").cast("double") / total.cast("double"))
+            .withColumn("revenue_share", F.try_divide(F.col("_revenue").cast("double"), total.cast("double")))
             .orderBy(*_by_revenue("channel"))
             .select("channel", M.revenue(), "revenue_share"))
 
@@ -153,7 +153,7 @@ def category_product_share(silver: DataFrame) -> DataFrame:
                                                     F.col("product").asc_nulls_last())
     return (groups
             .withColumn("share_of_category",
-                        F.col("_revenue").cast("double") / F.sum("_revenue").over(in_category).cast("double"))
+                        F.try_divide(F.col("_revenue").cast("double"), F.sum("_revenue").over(in_category).cast("double")))
             .withColumn("rank_in_category", F.row_number().over(ranked))
             .select("category", "product", M.revenue(), "share_of_category", "rank_in_category"))
 

@@ -28,6 +28,13 @@ def from_kafka(df: DataFrame) -> DataFrame:
                      F.col("timestamp").alias("broker_ts"), F.col("value").alias("payload"))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file, in any file system that Spark can read."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isFile()
+
+
 def read_message_stream(
     spark: SparkSession,
     source: str,
@@ -47,8 +54,8 @@ def read_message_stream(
     reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if source.endswith(f".{fmt}"):
-        # One stored file: watch its folder, filtered to the file's name.
+    if is_file(spark, source):
+        # a stream watches folders, so one file is its folder filtered to the file's name
         folder, name = posixpath.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(source)

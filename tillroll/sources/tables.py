@@ -16,21 +16,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than task slots before CPU-heavy parsing.
-
-    A large input already has many splits and is left alone; a small file
-    read as one or two splits would otherwise parse on one or two cores.
-    Streaming inputs are left alone as well.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Latest content of the table stored at ``path``."""
     return spark.read.format(fmt).load(path)

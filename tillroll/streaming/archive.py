@@ -67,4 +67,4 @@ def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
 
 def run_until_caught_up(spark: SparkSession, query: StreamingQuery) -> None:
     """Wait for a query started with an ``availableNow`` trigger."""
-    wait_for_queries(spark, [query])
+    wait_for_queries(spark, [query], bounded=True)

@@ -59,6 +59,6 @@ def run_live_kpis(spark: SparkSession, source: str, out_root: str, checkpoint_ro
                   mode: str = "complete", trigger: dict | None = None, **kwargs) -> dict[str, DataFrame]:
     """Run the KPI queries until any stops; returns each published table."""
     queries = start_live_kpis(spark, source, out_root, checkpoint_root, mode, trigger, **kwargs)
-    wait_for_queries(spark, queries)
+    wait_for_queries(spark, queries, bounded="availableNow" in (trigger or {}))
     names = kwargs.get("names", tuple(KPI_KEYS))
     return {n: read_stream_table(spark, f"{out_root}/{n}", mode, KPI_KEYS[n]) for n in names}

@@ -59,15 +59,19 @@ def read_stream_table(spark: SparkSession, path: str, mode: str, keys: Sequence[
     return stored.drop(EPOCH)
 
 
-def wait_for_queries(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Block until any query stops.  A failure stops the others and is raised;
-    a clean stop (bounded input) lets the others finish their input."""
+def wait_for_queries(spark: SparkSession, queries: Sequence[StreamingQuery], bounded: bool = False) -> None:
+    """Block until any query stops, then stop the others; a failure is raised.
+
+    With ``bounded`` input a query stops once it has read everything, and the
+    others may finish theirs.
+    """
     spark.streams.awaitAnyTermination()
     failed = [q for q in queries if not q.isActive and q.exception() is not None]
-    if failed:
+    if failed or not bounded:
         for q in queries:
             if q.isActive:
                 q.stop()
+    if failed:
         raise failed[0].exception()
     for q in queries:
         q.awaitTermination()
