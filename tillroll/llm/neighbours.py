@@ -129,9 +129,9 @@ def meet(rows: DataFrame, count: int) -> DataFrame:
                     continue
                 first, sizes = np.searchsorted(group[offer], group[asker]), np.bincount(group[offer], minlength=group[-1] + 1)[group[asker]]
                 width = int(sizes.max())
-                for part in range(0, len(asker), 4000):
-                    who, place = asker[part:part + 4000], first[part:part + 4000, None] + np.arange(width)
-                    there = np.arange(width) < sizes[part:part + 4000, None]
+                for part in range(0, len(asker), 2000):
+                    who, place = asker[part:part + 2000], first[part:part + 2000, None] + np.arange(width)
+                    there = np.arange(width) < sizes[part:part + 2000, None]
                     other = offer[np.minimum(place, len(offer) - 1)]
                     value = np.matmul(code[other], code[who][:, :, None])[:, :, 0]
                     value[~there | (ids[other] == ids[who][:, None])] = -np.inf
@@ -163,7 +163,7 @@ def sampled_links(graph: DataFrame, members: int, turn: int) -> DataFrame:
 
 
 def neighbour_graph(
-    points: DataFrame, count: int, width: int, neighbours: int = 40, members: int = 40, turns: int = 2,
+    points: DataFrame, count: int, width: int, neighbours: int = 40, members: int = 40, turns: int = 3,
     tables: int = 8, leaf_rows: int = 4096, found_per_turn: int = 8, seed: int = 3,
 ) -> DataFrame:
     """The graph of every point's nearest neighbours (``id``, ``ids``, ``scores``), improved by NN-descent.
@@ -178,13 +178,17 @@ def neighbour_graph(
     return graph
 
 
-def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, width: int = 96, hops: int = 2) -> DataFrame:
+def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, width: int = 96, hops: int = 3,
+                 offered: int = 80) -> DataFrame:
     """Greedy search: each query (``id``, ``code``) repeatedly asks the neighbours of the best nodes it knows.
 
-    Queries are nodes of the graph and start from their own neighbours.
+    Queries are nodes of the graph and start from their own neighbours.  A node
+    offers up to ``offered`` others, the nearest of those linked to or from it.
     Returns their ``width`` best nodes as ``id``, ``ids`` and ``scores``.
     """
-    offers = links_of(graph).join(points, "id").withColumns({"asks": F.lit(False), "offers": F.lit(True)})
+    links = graph.select("id", F.explode(F.arrays_zip("ids", "scores")).alias("x")).select("id", "x.ids", "x.scores")
+    both = links.union(links.select("ids", "id", "scores")).select("id", F.array("ids").alias("ids"), F.array("scores").alias("scores"))
+    offers = links_of(stored(keep_best(both, offered), "search-graph")).join(points, "id").withColumns({"asks": F.lit(False), "offers": F.lit(True)})
     # the graph's own scores are for lifted vectors, so a query first asks at its node and at that node's neighbours
     asked = graph.join(queries.select("id"), "id", "left_semi").select("id", F.array_append("ids", F.col("id")).alias("ids"))
     fresh, pool = asked, None
