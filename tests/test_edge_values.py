@@ -2,6 +2,7 @@
 
 from tillroll.functions.money import line_total
 from tillroll.functions.parsing import parse_price_text, parse_units_text
+from tillroll.operators.events import decode_messages, quarantine
 from tillroll.sources.csv_files import export_single_csv, read_csv
 from tillroll.sources.messages import MESSAGE_SCHEMA, read_message_stream
 from tillroll.streaming.sinks import wait_for_queries
@@ -40,3 +41,37 @@ def test_waiting_ends_when_one_live_query_stops(spark):
     queries[1].stop()
     wait_for_queries(spark, queries)
     assert not any(q.isActive for q in queries)
+
+
+SALE = '"timestamp":"2025-01-01T10:00:00Z","units":2'
+PAYLOADS = {  # text: (fits the KPIs, units, unit_price)
+    f'{{{SALE},"unit_price":14.05}}': (True, 2, "14.05"),
+    f' {{{SALE},"unit_price":"14.05"}} ': (True, 2, None),
+    f'{{{SALE},"unit\\u005fprice":"14.05"}}': (True, 2, None),
+    f'{{{SALE},"units":3,"other":[1,{{"a":"}}"}}]}}': (True, 3, None),
+    f'{{{SALE.removesuffix(',"units":2')},"units":"2","unit_price":1.005}}': (True, None, "1.01"),
+    f'{{{SALE}}} and more': (False, None, None),
+    f'{{{SALE}}} {{{SALE}}}': (False, None, None),
+    f'{{{SALE}}},{{{SALE}}}': (False, None, None),
+    f'{{{SALE}}}] [': (False, None, None),
+    f'{{{SALE}}},{{"text_hash":1}}] [': (False, None, None),
+    f'{{{SALE}'.replace('"', "'") + "}": (False, None, None),
+    f'{{{SALE}': (False, None, None),
+    f'[{{{SALE}}}]': (False, None, None),
+    '"text"': (False, None, None),
+    "null": (False, None, None),
+    "": (False, None, None),
+}
+
+
+def test_each_message_feeds_the_kpis_or_is_set_aside(spark):
+    rows = [(0, i, None, bytearray(text.encode())) for i, text in enumerate(PAYLOADS)]
+    log = spark.createDataFrame([*rows, (0, len(rows), None, None)], MESSAGE_SCHEMA)
+    decoded = {r.msg_offset: r for r in decode_messages(log).collect()}
+    aside = {r.msg_offset: r.reason for r in quarantine(log).collect()}
+    for i, (text, (fits, units, price)) in enumerate(PAYLOADS.items()):
+        row = decoded[i]
+        found = (row.event_ts is not None, row.units, row.unit_price and str(row.unit_price))
+        assert (text, *found) == (text, fits, units, price)
+        assert aside.get(i) == (None if fits else "not_json" if text else "empty"), text
+    assert decoded[len(rows)].event_ts is None and aside[len(rows)] == "null"

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tillroll.schemas import EVENT_FIELDS, EVENT_SCHEMA, EVENT_STRING_FIELDS
+from tillroll.schemas import EVENT_FIELDS, EVENT_SCHEMA
 
 # A decoded string value that may have come from a JSON number, boolean,
 # array or object rather than a JSON string (Spark's JSON reader renders
@@ -19,13 +20,27 @@ def payload_text(payload: Column) -> Column:
 
 
 def parse_event(text: Column) -> Column:
-    """Parse one JSON sale event into a struct of typed fields (first pass).
+    """Parse text as one JSON sale event, for :func:`complete_event` to check.
 
     Fields match by exact name and unknown fields are ignored; integer fields
-    accept only JSON integers and decimals are held to cents.  String fields
-    still need :func:`string_field` to reject non-string tokens.
+    accept only JSON integers and decimals are held to cents.  Spark's JSON
+    reader stops after the first value and ignores what follows, so the text
+    is read as the first item of an array that ends with the text's own hash:
+    only a complete JSON object leaves exactly these two items.
     """
-    return F.from_json(text, EVENT_SCHEMA)
+    item = StructType([*EVENT_SCHEMA.fields, StructField("text_hash", LongType())])
+    listed = F.concat(F.lit("["), text, F.lit(',{"text_hash":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(listed, ArrayType(item), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def complete_event(text: Column, parsed: Column) -> Column:
+    """The parsed event as a struct; NULL unless the whole text is one JSON object.
+
+    String and money fields still need :func:`string_field` and
+    :func:`number_field` to reject other tokens.
+    """
+    ends_there = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["text_hash"] == F.xxhash64(text))
+    return F.when(ends_there, F.get(parsed, F.lit(0)))
 
 
 def string_field(text: Column, parsed_value: Column, name: str) -> Column:
@@ -42,21 +57,15 @@ def string_field(text: Column, parsed_value: Column, name: str) -> Column:
                   F.lit(None).cast("string")).otherwise(parsed_value)
 
 
-def decode_event(text: Column) -> Column:
-    """Parse one JSON sale event into a struct of typed fields, strings checked."""
-    parsed = parse_event(text)
-    fields = [(string_field(text, parsed[n], n) if n in EVENT_STRING_FIELDS else parsed[n]).alias(n)
-              for n in EVENT_FIELDS]
-    return F.struct(*fields)
+def number_field(text: Column, parsed_value: Column, name: str) -> Column:
+    """Keep a parsed money field only if the JSON token was a number, not a string holding one.
 
-
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    variant = F.try_parse_json(text)
-    return F.coalesce(
-        variant.isNotNull() & F.startswith(F.schema_of_variant(variant), F.lit("OBJECT")),
-        F.lit(False),
-    )
+    The token is looked at only where the text shows the field before a quote,
+    or spells ASCII letters as escapes and so may hide the field's name.
+    """
+    token = F.from_json(text, f"`{name}` variant")[name]
+    suspicious = parsed_value.isNotNull() & text.rlike(rf'"{name}"\s*:\s*"|\\u00[5-7]')
+    return F.when(suspicious & (F.schema_of_variant(token) == "STRING"), F.lit(None)).otherwise(parsed_value)
 
 
 def utc_iso_micros(ts: Column) -> Column:

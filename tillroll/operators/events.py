@@ -11,38 +11,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.events import (
-    decode_event,
+    complete_event,
     encode_event,
-    is_json_object,
+    number_field,
     parse_event,
     payload_text,
     string_field,
 )
 from tillroll.functions.money import mean_to_cents
 from tillroll.functions.parsing import parse_event_time
-from tillroll.schemas import DECODED_COLUMNS, EVENT_FIELDS, EVENT_STRING_FIELDS
+from tillroll.schemas import EVENT_FIELDS, EVENT_MONEY_FIELDS, EVENT_STRING_FIELDS
 
 WINDOW = "30 seconds"
 SLIDE = "10 seconds"
 WATERMARK = "20 seconds"
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Messages with their text as ``_text`` and their event as ``_e``, NULL unless the
+    payload is one complete JSON object.  Decoding and quarantine both build on this."""
+    text = F.col("_text")
+    return (messages.withColumn("_text", payload_text(F.col("payload")))
+            .withColumn("_parsed", parse_event(text))
+            .withColumn("_e", complete_event(text, F.col("_parsed")))
+            .drop("_parsed"))
+
+
+def decode_messages(messages: DataFrame, objects_only: bool = False) -> DataFrame:
     """(msg_partition, msg_offset, broker_ts, payload) -> typed event columns.
 
-    One row per message; bad input gives NULLs, never an error.
+    One row per message; bad input gives NULLs, never an error.  With
+    ``objects_only``, messages that are not one JSON object are left out.
     ``ingest_ts`` is the broker time, ``event_ts`` the parsed event time.
     """
-    text = payload_text(F.col("payload"))
-    parsed = (messages
-              .select("msg_partition", "msg_offset", F.col("broker_ts").alias("ingest_ts"),
-                      text.alias("_text"), parse_event(text).alias("_e")))
-    fields = [(string_field(F.col("_text"), F.col(f"_e.{n}"), n) if n in EVENT_STRING_FIELDS
-               else F.col(f"_e.{n}")).alias(n) for n in EVENT_FIELDS]
+    parsed = parse_messages(messages.select("msg_partition", "msg_offset", F.col("broker_ts").alias("ingest_ts"), "payload"))
+    if objects_only:
+        parsed = parsed.filter(F.col("_e").isNotNull())
+
+    def field(name: str) -> Column:
+        value = F.col(f"_e.{name}")
+        if name in EVENT_STRING_FIELDS:
+            value = string_field(F.col("_text"), value, name)
+        elif name in EVENT_MONEY_FIELDS:
+            value = number_field(F.col("_text"), value, name)
+        return value.alias(name)
+
     # Event time reads the parsed field directly: a non-string token never
     # looks like an ISO time, so the string check cannot change the result.
     event_ts = parse_event_time(F.col("_e.timestamp")).alias("event_ts")
-    return parsed.select("msg_partition", "msg_offset", *fields, "ingest_ts", event_ts)
+    return parsed.select("msg_partition", "msg_offset", *map(field, EVENT_FIELDS), "ingest_ts", event_ts)
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -60,22 +77,15 @@ def roundtrip(events: DataFrame) -> DataFrame:
     return back.select("msg_partition", "msg_offset", *[c for c in EVENT_FIELDS if c != "timestamp"], "event_ts")
 
 
-def quarantine_reason() -> Column:
-    """Why a raw message cannot feed the KPIs; NULL when it can."""
-    text = payload_text(F.col("payload"))
-    event_ts = parse_event_time(decode_event(text)["timestamp"])
-    return (F.when(F.col("payload").isNull(), F.lit("null"))
-            .when(F.length(F.col("payload")) == 0, F.lit("empty"))
-            .when(~is_json_object(text), F.lit("not_json"))
-            .when(event_ts.isNull(), F.lit("no_event_time")))
-
-
 def quarantine(messages: DataFrame) -> DataFrame:
-    """Unusable messages with the first reason that applies and their text."""
-    return (messages.withColumn("reason", quarantine_reason())
+    """Messages that cannot feed the KPIs, with the first reason that applies and their text."""
+    reason = (F.when(F.col("payload").isNull(), F.lit("null"))
+              .when(F.length("payload") == 0, F.lit("empty"))
+              .when(F.col("_e").isNull(), F.lit("not_json"))
+              .when(parse_event_time(F.col("_e.timestamp")).isNull(), F.lit("no_event_time")))
+    return (parse_messages(messages).withColumn("reason", reason)
             .filter(F.col("reason").isNotNull())
-            .select("msg_partition", "msg_offset", "broker_ts", "reason",
-                    payload_text(F.col("payload")).alias("payload_text")))
+            .select("msg_partition", "msg_offset", "broker_ts", "reason", F.col("_text").alias("payload_text")))
 
 
 def _revenue() -> Column:
@@ -141,9 +151,6 @@ def window_approx_customers(events: DataFrame, size: str = WINDOW, slide: str =
             .select(F.col("w.start").alias("window_start"), "exact_events", "approx_customers"))
 
 
-LATENESS_BANDS = [("ahead", None, 0.0), ("on_time", 0.0, 20.0), ("late", 20.0, 600.0), ("very_late", 600.0, None)]
-
-
 def late_event_audit(events: DataFrame) -> DataFrame:
     """Messages per lateness band (broker time minus event time) against the watermark."""
     lateness = (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)

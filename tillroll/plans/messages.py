@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.context import fresh_dir
-from tillroll.functions.events import is_json_object, payload_text
 from tillroll.operators import directory, events as ev
 from tillroll.operators.sessions import customer_sessions as sessions_of
 from tillroll.operators.timeseries import minute_revenue_anomalies
@@ -124,9 +123,7 @@ def window_approx_distinct_customers(spark: SparkSession, data_dir: str) -> Data
 
 def stream_branch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with unknown branches or countries that disagree with the directory."""
-    messages = _messages(spark, data_dir)
-    parsed = messages.filter(is_json_object(payload_text(F.col("payload"))))
-    return directory.stream_branch_check(ev.decode_messages(parsed),
+    return directory.stream_branch_check(ev.decode_messages(_messages(spark, data_dir), objects_only=True),
                                          read_input(spark, data_dir, "branch_directory"))
 
 

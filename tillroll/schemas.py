@@ -48,6 +48,7 @@ EVENT_FIELDS = [
     "category", "units", "unit_price", "line_total", "channel", "payment_method",
 ]
 EVENT_STRING_FIELDS = ["timestamp", "country", "branch", "product", "category", "channel", "payment_method"]
+EVENT_MONEY_FIELDS = ["unit_price", "line_total"]
 
 EVENT_SCHEMA = StructType([
     StructField("transaction_id", LongType()),
