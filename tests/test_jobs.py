@@ -91,6 +91,18 @@ def test_schema_merge_write(spark, sf0001):
                      spark_rows(silver.filter(F.col("year") == 2024)))
 
 
-def test_incremental_merge_equals_full_clean(spark, sf0001):
-    merged = jobs.incremental_silver_merge(spark, sf0001, _fresh(), runs=3)
-    assert_same_rows(spark_rows(merged), spark_rows(sales.silver(spark, sf0001)))
+def test_incremental_merge_equals_full_clean_and_resumes(spark, sf0001):
+    root = _fresh()
+    merged = jobs.incremental_silver_merge(spark, sf0001, root, runs=3)
+    expected = spark_rows(sales.silver(spark, sf0001))
+    assert_same_rows(spark_rows(merged), expected)
+    log = spark_rows(spark.read.parquet(f"{root}/applied"))
+    again = jobs.incremental_silver_merge(spark, sf0001, root, runs=2)
+    assert_same_rows(spark_rows(again), expected)
+    assert sorted(spark_rows(spark.read.parquet(f"{root}/applied"))) == sorted(log)
+    assert sorted(os.listdir(f"{root}/silver")) == ["v1", "v2", "v3"]
+
+
+def test_incremental_merge_of_odd_rows(spark, odd):
+    merged = jobs.incremental_silver_merge(spark, odd, _fresh())
+    assert_same_rows(spark_rows(merged), spark_rows(sales.silver(spark, odd)))

@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.context import fresh_dir
+from tillroll.context import fresh_dir, published_dir
 from tillroll.operators import marts
 from tillroll.operators.cleaning import clean_sales, deduplicate, valid_lines, with_calendar
 from tillroll.schemas import RAW_LINE_COLUMNS, RAW_LINE_SCHEMA, SILVER_COLUMNS
@@ -27,6 +27,7 @@ from tillroll.sources.csv_files import export_single_csv, read_csv, write_csv
 from tillroll.sources.tables import (
     DEFAULT_FORMAT,
     append_with_new_columns,
+    path_exists,
     read_input,
     read_merged,
     read_table,
@@ -113,7 +114,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land pos_lines as bronze; one row with rows_landed and files_landed."""
-    root = root or fresh_dir(spark, "refresh")
+    root = root or published_dir(spark)
     rows = ingest_bronze(_raw(spark, data_dir), f"{root}/bronze")
     files = read_table(spark, f"{root}/bronze").agg(F.count_distinct("source_file")).scalar()
     return read_table(spark, f"{root}/bronze").agg(F.lit(rows).cast("bigint").alias("rows_landed"),
@@ -122,14 +123,14 @@ def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 def silver_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean pos_lines into the silver table and return it as written."""
-    root = root or fresh_dir(spark, "refresh")
+    root = root or published_dir(spark)
     write_counted(clean_sales(_raw(spark, data_dir)), f"{root}/silver")
     return read_table(spark, f"{root}/silver").select(*SILVER_COLUMNS)
 
 
 def gold_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build and publish the six marts; one row per mart with its row count."""
-    root = root or fresh_dir(spark, "refresh")
+    root = root or published_dir(spark)
     write_counted(clean_sales(_raw(spark, data_dir)), f"{root}/silver")
     counts = build_gold(spark, f"{root}/silver", f"{root}/gold", f"{root}/export")
     return spark.createDataFrame(list(counts.items()), "mart string, rows bigint")
@@ -137,14 +138,14 @@ def gold_build(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bronze, silver and gold in one application; rows written per layer."""
-    root = root or fresh_dir(spark, "refresh")
+    root = root or published_dir(spark)
     return spark.createDataFrame(refresh(spark, _raw(spark, data_dir), root), "layer string, rows bigint")
 
 
 def mart_readback(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the marts, then load each and show up to 20 rows; returns the
     first 20 rows of every mart as (mart, row) with the row rendered as JSON."""
-    root = root or fresh_dir(spark, "refresh")
+    root = root or published_dir(spark)
     gold_build(spark, data_dir, root)
     parts = []
     for name, df in read_marts(spark, f"{root}/gold").items():
@@ -159,7 +160,7 @@ def mart_readback(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 def mart_csv_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export every mart as one header CSV file; per mart: data files, header, data rows."""
-    root = root or fresh_dir(spark, "refresh")
+    root = root or published_dir(spark)
     gold_build(spark, data_dir, root)
     parts = []
     for name in MART_BUILDERS:
@@ -196,48 +197,55 @@ def schema_merge_write(spark: SparkSession, data_dir: str, path: str | None = No
 
 # -- incremental silver --------------------------------------------------------
 
-def merge_landed(spark: SparkSession, landed: DataFrame, silver_in: str | None, applied_in: str | None,
-                 silver_out: str, applied_out: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Merge one run of landed lines into silver by transaction id.
+def applied_version(spark: SparkSession, root: str, fmt: str = DEFAULT_FORMAT) -> int:
+    """The silver version that the file log below ``root`` vouches for; 0 before the first merge."""
+    if not path_exists(spark, f"{root}/applied"):
+        return 0
+    return read_table(spark, f"{root}/applied", fmt).agg(F.max("version")).first()[0] or 0
 
-    Lines of files already recorded in ``applied_in`` are skipped.  Valid new
-    lines and the stored silver rows are deduplicated together by the silver
-    rule (latest file wins), so a valid line from a later file replaces the
-    stored row and an invalid line changes nothing.  The merged silver and
-    the extended file log are written as new versions; a failed run leaves
-    the previous versions intact.
+
+def merge_landed(spark: SparkSession, landed: DataFrame, root: str, fmt: str = DEFAULT_FORMAT) -> int:
+    """Merge landed lines into the silver table below ``root``; returns its version.
+
+    Files that ``{root}/applied`` records are skipped, and without other files
+    nothing is written.  Valid new lines and the stored silver rows are
+    deduplicated together by the silver rule (latest file wins), so a valid
+    line from a later file replaces the stored row and an invalid line changes
+    nothing.  The result becomes ``{root}/silver/v<n>``, and its files are
+    recorded last: a run that fails before leaves the earlier version in force,
+    and the next run writes the unfinished one anew.
     """
-    if applied_in:
-        applied = read_table(spark, applied_in, fmt)
-        landed = landed.join(applied, "source_file", "left_anti")
-    new_rows = with_calendar(valid_lines(landed)).select(*SILVER_COLUMNS)
-    current = read_table(spark, silver_in, fmt).select(*SILVER_COLUMNS) if silver_in else None
-    merged = new_rows if current is None else current.unionByName(new_rows)
-    write_table(deduplicate(merged).select(*SILVER_COLUMNS), silver_out, fmt)
-    files = landed.select("source_file").distinct()
-    if applied_in:
-        files = read_table(spark, applied_in, fmt).unionByName(files).distinct()
-    write_table(files, applied_out, fmt)
+    version = applied_version(spark, root, fmt)
+    if version:
+        applied = read_table(spark, f"{root}/applied", fmt).select(F.col("source_file").alias("_applied"))
+        landed = landed.join(applied, F.col("source_file").eqNullSafe(F.col("_applied")), "left_anti")
+        if landed.isEmpty():
+            return version
+    merged = with_calendar(valid_lines(landed)).select(*SILVER_COLUMNS)
+    if version:
+        merged = read_table(spark, f"{root}/silver/v{version}", fmt).select(*SILVER_COLUMNS).unionByName(merged)
+    write_table(deduplicate(merged).select(*SILVER_COLUMNS), f"{root}/silver/v{version + 1}", fmt)
+    files = landed.select("source_file").distinct().withColumn("version", F.lit(version + 1))
+    write_table(files, f"{root}/applied", fmt, mode="append")
+    return version + 1
 
 
 def incremental_silver_merge(spark: SparkSession, data_dir: str, root: str | None = None,
                              runs: int = 4) -> DataFrame:
-    """Apply the landed files in ascending order in ``runs`` batches (split by the
-    arrival month in the file path, a range predicate on source_file that the
-    scan can push down), then rerun the last batch to show it changes nothing.
-    Returns the final silver."""
+    """Merge the landed files into silver in ascending order, in ``runs`` batches of arrival months.
+
+    Batches are half-open ranges of file paths, which the scan can push down;
+    lines without a path belong to the first.  Given the ``root`` of an earlier
+    run, only files that it has not applied are merged.  Returns the final silver.
+    """
     root = root or fresh_dir(spark, "incremental_silver")
-    raw = _raw(spark, data_dir)
-    months = (raw.select(F.substring("source_file", 1, len("landing/YYYY-MM")).alias("m"))
-              .distinct().orderBy("m"))
-    edges = [r[0] for r in months.collect()]
-    step = max(1, -(-len(edges) // runs))
-    batches = [edges[i:i + step] for i in range(0, len(edges), step)]
-    silver_in = applied_in = None
-    for i, batch in enumerate(batches + batches[-1:]):
-        lo, hi = batch[0], batch[-1] + "\uffff"
-        landed = raw.filter((F.col("source_file") >= lo) & (F.col("source_file") <= hi))
-        silver_out, applied_out = f"{root}/silver/v{i + 1}", f"{root}/applied/v{i + 1}"
-        merge_landed(spark, landed, silver_in, applied_in, silver_out, applied_out)
-        silver_in, applied_in = silver_out, applied_out
-    return read_table(spark, silver_in).select(*SILVER_COLUMNS)
+    raw, path = _raw(spark, data_dir), F.col("source_file")
+    months = raw.select(F.substring(path, 1, len("landing/YYYY-MM")).alias("month")).where("month IS NOT NULL").distinct()
+    starts = [r[0] for r in months.orderBy("month").collect()]
+    edges = starts[::max(1, -(-len(starts) // runs))][1:]
+    for low, high in zip([None, *edges], [*edges, None], strict=True):
+        batch = raw if low is None else raw.filter(path >= low)
+        if high is not None:
+            batch = batch.filter((path < high) | path.isNull() if low is None else path < high)
+        version = merge_landed(spark, batch, root)
+    return read_table(spark, f"{root}/silver/v{version}").select(*SILVER_COLUMNS)

@@ -56,6 +56,7 @@ def read_merged(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Da
     return reader.load(path)
 
 
-def row_count(df: DataFrame) -> int:
-    """Number of rows of ``df`` (an action)."""
-    return df.count()
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, in any file system that Spark can read."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
