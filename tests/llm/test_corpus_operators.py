@@ -15,7 +15,7 @@ from tillroll.llm.near_vectors import link_near_vectors
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.packing import pack_examples
 from tillroll.llm.pieces import add_decoded_text, add_piece_ids, load_pieces
-from tillroll.llm.quality import score_quality, train_byte_network
+from tillroll.llm.quality import labelled_sample, score_quality, train_byte_network
 from tillroll.llm.simhash import group_near_duplicates
 from tillroll.llm.substrings import remove_repeated_passages
 from tillroll.llm.webpages import extract_main_text
@@ -121,6 +121,15 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert np.mean([(r.quality_score >= 0.5) == (r.value == "1") for r in scored]) > 0.9
 
 
+def test_labelled_sample_takes_each_known_id_once(docs, rows):
+    labels = docs.sparkSession.createDataFrame(
+        [(i, i % 2) for i in range(10, 40)] + [(10, 1), (11, None), (12, 7), (None, 1), (9999, 0)], "doc_id long, quality int")
+    got = {(r.doc_id, r.text, r.quality) for r in labelled_sample(docs.union(docs.where("doc_id = 20")), labels).collect()}
+    assert got == {(i, rows[i][1], 1 if i == 10 else i % 2) for i in range(10, 40)}
+    assert 0 < labelled_sample(docs, labels, sample_rows=10).count() < 25
+    assert labelled_sample(docs, labels.where("doc_id < 0")).count() == 0
+
+
 def unit_vectors(count: int) -> np.ndarray:
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(count, 16))

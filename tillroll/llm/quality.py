@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import stored
 from tillroll.llm.text import flat_bytes, slices
 
 WIDTH, STRIDE = 8, 4
@@ -75,6 +76,31 @@ def probability(net: ByteConvNet, column: pa.Array) -> np.ndarray:
     return scores
 
 
+def labelled_sample(
+    texts: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    sample_rows: int = 3000,
+) -> DataFrame:
+    """About ``sample_rows`` texts with their labels, both labels in equal parts, drawn by a hash of the id.
+
+    Ids are drawn before any text is read, so only drawn texts are moved.  An
+    id with several labels counts with the larger one, one with several texts
+    with the first in order; null ids and labels other than 0 and 1 are left out.
+    """
+    known = (labels.select(F.col(id_col).alias(id_col), F.col(label_col).cast("int").alias(label_col))
+             .where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias(label_col)))
+    sizes = {r[label_col]: r["n"] for r in known.groupBy(label_col).agg(F.count("*").alias("n")).collect()}
+    share = F.lit(0.0)
+    for label, n in sizes.items():
+        share = F.when(F.col(label_col) == label, min(1.0, sample_rows / 2 / n)).otherwise(share)
+    drawn = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
+    found = texts.select(id_col, text_col).join(F.broadcast(drawn), id_col)  # about sample_rows ids at any size
+    return stored(found.groupBy(id_col, label_col).agg(F.min(text_col).alias(text_col)), "labelled-texts")
+
+
 def train_byte_network(
     labelled: DataFrame,
     text_col: str = "text",

@@ -13,7 +13,7 @@ from tillroll.llm.near_vectors import link_near_vectors
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.packing import pack_examples
 from tillroll.llm.pieces import add_decoded_text, add_piece_ids, load_pieces
-from tillroll.llm.quality import score_quality, train_byte_network
+from tillroll.llm.quality import labelled_sample, score_quality, train_byte_network
 from tillroll.llm.simhash import group_near_duplicates
 from tillroll.llm.substrings import remove_repeated_passages
 from tillroll.llm.text import small_batches
@@ -54,7 +54,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_texts(spark, data_dir, "documents")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
     labels = read_input(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
-    net = train_byte_network(documents.select("doc_id", "text").join(labels, "doc_id"))
+    net = train_byte_network(labelled_sample(documents, labels))
     scored = score_quality(documents.select("doc_id", held_out.alias("held_out"), "text"), net)
     return (scored.select("doc_id", "held_out", F.col("quality_score").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
