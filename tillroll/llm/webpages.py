@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import stored
 from tillroll.llm.text import slices
 
 MARKUP = re.compile(
@@ -205,9 +206,10 @@ def extract_main_text(
     A column named ``main_text`` is replaced.
     """
     host = F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    dull = (site_nodes(pages.select(host.alias("host"), F.col(html_col).alias("html")))
-            .where((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
-            .groupBy("host").agg(F.collect_list("path").alias("_dull")).withColumnRenamed("host", "_host"))
+    nodes = site_nodes(pages.select(host.alias("host"), F.col(html_col).alias("html")))
+    # written, so that Spark knows its size: it broadcasts a small table and splits a large host in the join with a large one
+    dull = stored(nodes.where((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
+                  .groupBy("host").agg(F.collect_list("path").alias("_dull")).withColumnRenamed("host", "_host"), "site-branches")
 
     @F.arrow_udf("string")
     def extract(source: pa.Array, paths: pa.Array) -> pa.Array:
