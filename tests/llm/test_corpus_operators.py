@@ -6,9 +6,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from tillroll.llm import pieces
 from tillroll.llm.credentials import find_secrets, label_findings, mask_secrets, train_secret_model
 from tillroll.llm.language import identify_language, train_language_filters
 from tillroll.llm.near_vectors import link_near_vectors
@@ -121,6 +123,15 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert np.mean([(r.quality_score >= 0.5) == (r.value == "1") for r in scored]) > 0.9
 
 
+def test_decoding_in_small_parts_joins_rows_and_characters(monkeypatch):
+    table = pieces.load_pieces(tokenizer_file("piece_bpe_32k.model"))
+    texts = ["", "中文没有空格 é 😀", None, "", "a river  stone", "😀" * 20, ""]
+    ids = pieces.encode(table, pa.array(texts))
+    for size in (1, 2, 7, 1000):
+        monkeypatch.setattr(pieces, "TOKENS_AT_ONCE", size)
+        assert pieces.decode(table, ids).to_pylist() == [t or "" for t in texts]
+
+
 def test_labelled_sample_takes_each_known_id_once(docs, rows):
     labels = docs.sparkSession.createDataFrame(
         [(i, i % 2) for i in range(10, 40)] + [(10, 1), (11, None), (12, 7), (None, 1), (9999, 0)], "doc_id long, quality int")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.text import encode_chunks, flat_bytes, ragged, slices
 
 SPACE = "▁"  # stands for a space in pieces
-WORDS_AT_ONCE = 500_000  # bytes of distinct words matched together
-SLICE = 16 << 20
-CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 250_000  # bytes of distinct words matched together
+SLICE = 4 << 20
+CACHED_WORDS = 300_000
+TOKENS_AT_ONCE = 200_000  # decoded together, also within one long text
 
 
 @dataclass
@@ -245,14 +246,20 @@ def decode(table: PieceTable, ids: pa.Array) -> pa.Array:
     """The text of every list of ids, without the space that encoding put in front."""
     sizes = np.array([len(x) for x in table.spelled])
     places, spelled = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(table.spelled), np.uint8)
-    texts = []
-    for start in range(0, len(ids), 500):
-        rows = ids.slice(start, 500)
-        tokens = rows.flatten().to_numpy(zero_copy_only=False)
-        raw = spelled[ragged(places[tokens], sizes[tokens])].tobytes()
-        ends = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])
-        cuts = np.concatenate([[0], np.cumsum(sizes[tokens])])[ends].tolist()
-        texts += [raw[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(cuts, cuts[1:], strict=False)]
+    tokens = ids.flatten().to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
+    texts, whole, begun = [], 0, []  # rows decoded so far, and the parts of the one that goes on
+    for start in range(0, len(tokens), TOKENS_AT_ONCE):
+        part = tokens[start:start + TOKENS_AT_ONCE]
+        raw = spelled[ragged(places[part], sizes[part])].tobytes()
+        stop = int(np.searchsorted(ends, start + len(part), "right")) - 1  # rows that end within this part
+        cuts = np.concatenate([[0], np.cumsum(sizes[part])])[ends[whole + 1:stop + 1] - start].tolist()
+        for low, high in zip([0, *cuts], cuts, strict=False):
+            texts.append(b"".join([*begun, raw[low:high]]).decode("utf-8", "replace").removeprefix(" "))
+            begun = []
+        begun.append(raw[cuts[-1] if cuts else 0:])
+        whole = stop
+    texts += [""] * (len(ids) - len(texts))
     return pa.array(texts, pa.string())
 
 
