@@ -14,7 +14,7 @@ from tillroll.llm import pieces
 from tillroll.llm.credentials import find_secrets, label_findings, mask_secrets, train_secret_model
 from tillroll.llm.language import identify_language, train_language_filters
 from tillroll.llm.near_vectors import link_near_vectors
-from tillroll.llm.neighbours import nearest_neighbours
+from tillroll.llm.neighbours import as_binary, nearest_neighbours, search_graph, start_leaves
 from tillroll.llm.packing import pack_examples
 from tillroll.llm.pieces import add_decoded_text, add_piece_ids, load_pieces
 from tillroll.llm.quality import labelled_sample, score_quality, train_byte_network
@@ -174,6 +174,33 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert len(rows) == 100 and found >= 90
 
 
+def coded_points(spark, vectors):
+    codes = as_binary(vectors.astype(np.float16)).to_pylist()
+    return spark.createDataFrame(list(enumerate(codes)), "id long, code binary")
+
+
+def test_leaves_are_compared_whole_at_any_partition_count(spark):
+    vectors = unit_vectors(200)[:, :8]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = start_leaves(coded_points(spark, vectors), 200, 8, 1, 4096, 5, 3).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    score = vectors.astype(np.float16).astype(np.float32) @ vectors.astype(np.float16).astype(np.float32).T
+    np.fill_diagonal(score, -np.inf)
+    assert len(rows) == 200
+    for r in rows:
+        assert np.allclose(sorted(r.scores), np.sort(score[r.id])[-5:], atol=1e-4)
+
+
+def test_search_goes_on_until_nothing_better_is_found(spark):
+    points = coded_points(spark, np.arange(1, 10)[:, None])
+    chain = spark.createDataFrame([(i, [j for j in (i - 1, i + 1) if 0 <= j < 9], [1.0] * (1 + (0 < i < 8))) for i in range(9)],
+                                  "id long, ids array<long>, scores array<float>")
+    (found,) = search_graph(points, chain, points.where("id = 0")).collect()
+    assert found.ids[0] == 8
+
+
 def test_secrets_are_found_and_masked(spark):
     # made-up keys and look-alikes
     key = [f"{zlib.crc32(bytes([i])):08x}" * 2 + f"{zlib.crc32(bytes([i, 1])):08x}" for i in range(60)]

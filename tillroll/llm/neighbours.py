@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -72,18 +73,21 @@ def start_leaves(points: DataFrame, count: int, width: int, tables: int, leaf_ro
             leaf = table["leaf"].to_numpy()
             edges = np.concatenate([[0], np.flatnonzero(np.diff(leaf)) + 1, [len(leaf)]])
             for low, high in zip(edges, edges[1:], strict=False):
-                for start in range(low, high, 2 * leaf_rows):  # a crowded leaf is compared part by part
-                    part = table.slice(start, min(high - start, 2 * leaf_rows))
-                    ids, code = part["id"].to_numpy(), from_binary(part["code"])
-                    for row in range(0, len(ids) if len(ids) > 1 else 0, 512):
-                        score = code[row:row + 512] @ code.T
-                        own = np.arange(len(score))
-                        score[own, row + own] = -np.inf
-                        best = best_of(score, min(keep, len(ids) - 1))
-                        yield lists(ids[row:row + 512], ids[best], np.take_along_axis(score, best, 1))
-
-    return (points.mapInArrow(sides, "id long, code binary, leaf long").repartition("leaf", F.pmod(F.hash("id"), F.lit(4)))
-            .sortWithinPartitions("leaf").mapInArrow(within, LISTS))
+                part = table.slice(low, high - low)
+                ids, code = part["id"].to_numpy(), from_binary(part["code"])
+                for row in range(0, len(ids) if len(ids) > 1 else 0, 512):
+                    score = code[row:row + 512] @ code.T
+                    own = np.arange(len(score))
+                    score[own, row + own] = -np.inf
+                    best = best_of(score, min(keep, len(ids) - 1))
+                    yield lists(ids[row:row + 512], ids[best], np.take_along_axis(score, best, 1))
+
+    placed = points.mapInArrow(sides, "id long, code binary, leaf long")
+    # a crowded leaf becomes several, which the joins of the graph connect; all others are compared whole
+    parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * leaf_rows)).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts")) * (tables << bits) + F.col("leaf")
+    return (placed.join(F.broadcast(parts), "leaf").select("id", "code", part.alias("leaf"))
+            .repartition("leaf").sortWithinPartitions("leaf").mapInArrow(within, LISTS))
 
 
 def keep_best(found: DataFrame, count: int) -> DataFrame:
@@ -163,41 +167,52 @@ def sampled_links(graph: DataFrame, members: int, turn: int) -> DataFrame:
 
 
 def neighbour_graph(
-    points: DataFrame, count: int, width: int, neighbours: int = 40, members: int = 40, turns: int = 3,
+    points: DataFrame, count: int, width: int, neighbours: int = 40, members: int = 40, settled: float = 0.01,
     tables: int = 8, leaf_rows: int = 4096, found_per_turn: int = 8, seed: int = 3,
 ) -> DataFrame:
     """The graph of every point's nearest neighbours (``id``, ``ids``, ``scores``), improved by NN-descent.
 
     In each turn the neighbours of a node meet there, so that every point is
-    compared with neighbours of its neighbours, and keeps the best.
+    compared with neighbours of its neighbours, and keeps the best.  Turns
+    follow until one renews at most the share ``settled`` of all entries.
     """
     graph = stored(keep_best(start_leaves(points, count, width, tables, leaf_rows, neighbours // 2, seed), neighbours), "graph")
-    for turn in range(turns):
+    for turn in itertools.count():
         rows = sampled_links(graph, members, turn).join(points, "id").withColumns({"asks": F.lit(True), "offers": F.lit(True)})
-        graph = stored(keep_best(graph.union(meet(rows, found_per_turn)), neighbours), "graph")
-    return graph
+        better = stored(keep_best(graph.union(meet(rows, found_per_turn)), neighbours), "graph")
+        renewed = F.size(F.array_except("ids", "before"))
+        entries, new = (better.join(graph.select("id", F.col("ids").alias("before")), "id")
+                        .agg(F.sum(F.size("ids")), F.sum(renewed)).first())
+        graph = better
+        if (new or 0) <= settled * (entries or 0):
+            return graph
 
 
-def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, width: int = 96, hops: int = 3,
+def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, width: int = 96,
                  offered: int = 80) -> DataFrame:
     """Greedy search: each query (``id``, ``code``) repeatedly asks the neighbours of the best nodes it knows.
 
-    Queries are nodes of the graph and start from their own neighbours.  A node
+    Queries are nodes of the graph and start from their own neighbours.  The
+    search ends when every query has asked all of its best nodes.  A node
     offers up to ``offered`` others, the nearest of those linked to or from it.
     Returns their ``width`` best nodes as ``id``, ``ids`` and ``scores``.
     """
     links = graph.select("id", F.explode(F.arrays_zip("ids", "scores")).alias("x")).select("id", "x.ids", "x.scores")
     both = links.union(links.select("ids", "id", "scores")).select("id", F.array("ids").alias("ids"), F.array("scores").alias("scores"))
-    offers = links_of(stored(keep_best(both, offered), "search-graph")).join(points, "id").withColumns({"asks": F.lit(False), "offers": F.lit(True)})
+    linked = stored(keep_best(both, offered), "search-graph")
     # the graph's own scores are for lifted vectors, so a query first asks at its node and at that node's neighbours
     asked = graph.join(queries.select("id"), "id", "left_semi").select("id", F.array_append("ids", F.col("id")).alias("ids"))
-    fresh, pool = asked, None
-    for _ in range(hops):
+    fresh, pool = stored(asked, "fresh"), None
+    while not fresh.isEmpty():
+        centres = links_of(fresh).select(F.col("id")).distinct()
+        offers = links_of(linked.join(centres, "id", "left_semi")).join(points, "id").withColumns(
+            {"asks": F.lit(False), "offers": F.lit(True)})
         asks = links_of(fresh).select(F.col("id").alias("centre"), F.col("centre").alias("id")).join(queries, "id").withColumns(
             {"asks": F.lit(True), "offers": F.lit(False)})
         met = meet(offers.unionByName(asks), 20)
         pool = stored(keep_best(met if pool is None else pool.union(met), width), "pool")
-        fresh = pool.join(asked.withColumnRenamed("ids", "asked"), "id").select("id", F.array_except("ids", "asked").alias("ids"))
+        unasked = pool.join(asked.withColumnRenamed("ids", "asked"), "id").select("id", F.array_except("ids", "asked").alias("ids"))
+        fresh = stored(unasked.where(F.size("ids") > 0), "fresh")
         asked = pool.select("id", "ids")
     return pool
 
