@@ -13,7 +13,7 @@ import xxhash
 from tillroll.llm import pieces
 from tillroll.llm.credentials import find_secrets, label_findings, mask_secrets, train_secret_model
 from tillroll.llm.language import identify_language, train_language_filters
-from tillroll.llm.near_vectors import link_near_vectors
+from tillroll.llm.near_vectors import link_near_vectors, meetings
 from tillroll.llm.neighbours import as_binary, nearest_neighbours, search_graph, start_leaves
 from tillroll.llm.packing import pack_examples
 from tillroll.llm.pieces import add_decoded_text, add_piece_ids, load_pieces
@@ -163,6 +163,14 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(1000, 1004))
 
 
+def test_crowds_of_visitors_are_cut_into_blocks(spark):
+    members = spark.range(10).selectExpr("id AS point", "7L AS cell")
+    visitors = spark.range(2000).selectExpr("id AS point", "7L AS cell")
+    met = meetings(members, visitors, visitors.groupBy("cell").count().withColumnRenamed("count", "n"), 100).toPandas()
+    assert met.groupby(["cell", "held", "asked"]).size().max() < 200
+    assert len(met[met.asks]) == 2000 and (met[~met.asks].groupby("asked").size() == 10).all()
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     vectors = unit_vectors(400)
     rows = nearest_neighbours(vector_rows(spark, vectors), lambda i: i % 20 == 0, k=5).collect()

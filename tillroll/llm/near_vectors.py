@@ -95,6 +95,29 @@ def fit_multi_index(sample: np.ndarray, rows: int, cosine: float, recall: float,
     return MultiIndex(index.left, index.right, float(np.quantile(extra, recall)) + 1e-9)
 
 
+def meetings(members: DataFrame, visitors: DataFrame, visits: DataFrame, block_rows: int) -> DataFrame:
+    """Members and visitors of every cell, each cut into blocks of about ``block_rows``; every two blocks meet.
+
+    ``visits`` has the number of visitors ``n`` of each ``cell``.  A meeting is
+    a pair of blocks ``held`` and ``asked``; ``asks`` marks its visitors.
+    """
+    def blocks(n):
+        return F.ceil(n / block_rows).cast("int")
+
+    sizes = (members.groupBy("cell").agg(blocks(F.count("*")).alias("helds"))
+             .join(visits.groupBy("cell").agg(blocks(F.sum("n")).alias("askeds")), "cell"))
+
+    def own(count: str):
+        return F.pmod(F.hash("point"), F.col(count))
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    held = members.join(sizes, "cell").select("*", own("helds").alias("held")).select("*", every("askeds").alias("asked"), F.lit(False).alias("asks"))
+    asked = visitors.join(sizes, "cell").select("*", own("askeds").alias("asked")).select("*", every("helds").alias("held"), F.lit(True).alias("asks"))
+    return held.unionByName(asked).drop("helds", "askeds")
+
+
 def link_near_vectors(
     df: DataFrame,
     id_col: str = "vec_id",
@@ -146,15 +169,18 @@ def link_near_vectors(
                 yield pa.RecordBatch.from_arrays([*part.take(pa.array(rows)).columns, pa.array(cells)],
                                                  [*part.schema.names, "cell"])
 
+    def count_visits(batches):
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                _, cells = index.visited_cells(unit(matrix(batch.column("vector").slice(start, 1000))))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(cells, return_counts=True)], ["cell", "n"])
+
     fields = "vector array<double>, point long, copies long, cell long"
     chosen = points.select("vector", F.col("point").cast("long").alias("point"), "copies")
-    members, visitors = stored(chosen.mapInArrow(place, fields), "cells"), chosen.mapInArrow(visit, fields)
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    block = F.pmod(F.hash("point"), F.col("blocks"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    meetings = (members.join(sizes, "cell").select("*", block.alias("held")).select("*", every.alias("asked"), F.lit(False).alias("asks"))
-                .unionByName(visitors.join(sizes, "cell").select("*", block.alias("asked"))
-                             .select("*", every.alias("held"), F.lit(True).alias("asks"))))
+    members = stored(chosen.mapInArrow(place, fields), "cells")
+    visitors = chosen.mapInArrow(visit, fields)
+    visits = chosen.select("vector").mapInArrow(count_visits, "cell long, n long")
+    met = meetings(members, visitors, visits, block_rows)
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table["asks"].to_numpy()
