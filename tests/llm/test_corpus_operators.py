@@ -163,6 +163,17 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(1000, 1004))
 
 
+def test_near_vectors_count_a_link_for_both_when_one_finds_it(spark):
+    draw = np.random.default_rng(4)
+    one = draw.normal(size=(300, 16))
+    both = np.concatenate([one, one + 0.35 * draw.normal(size=one.shape)])
+    units = both / np.linalg.norm(both, axis=1)[:, None]
+    near = units @ units.T >= 0.9
+    alone = [i for i in range(300) if near[i].sum() == near[i + 300].sum() == 2 and near[i, i + 300]]
+    got = {r.vec_id: r.n_links for r in link_near_vectors(vector_rows(spark, both), cell_rows=2, recall=0.5).collect()}
+    assert 0 < sum(got[i] for i in alone) and all(got[i] == got[i + 300] for i in alone)
+
+
 def test_crowds_of_visitors_are_cut_into_blocks(spark):
     members = spark.range(10).selectExpr("id AS point", "7L AS cell")
     visitors = spark.range(2000).selectExpr("id AS point", "7L AS cell")

@@ -52,6 +52,15 @@ class MultiIndex:
         return np.concatenate(rows), np.concatenate(cells)
 
 
+    def missed_visits(self, units: np.ndarray, cell: int, homes: np.ndarray) -> np.ndarray:
+        """Whether each of the vectors, which all belong to ``cell``, leaves out each of the cells ``homes``."""
+        half, size = self.left.shape[1], len(self.right)
+        cells = np.append(homes, cell)
+        a = squared_distances(units[:, :half], self.left[cells // size])
+        b = squared_distances(units[:, half:], self.right[cells % size])
+        return (a + b)[:, :-1] > (a + b)[:, -1:] + self.slack
+
+
 def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (x * x).sum(axis=1)[:, None] - 2 * x @ centres.T + (centres * centres).sum(axis=1)
 
@@ -134,8 +143,10 @@ def link_near_vectors(
     The index is fitted on about ``sample_rows`` vectors and holds all of them.
     Each vector visits the nearest cells of the product grid until a partner
     at the threshold would be met with probability ``recall``; the cosine of
-    every meeting is then checked in double precision.  Equal vectors count as
-    one, and crowded cells are compared in blocks of ``block_rows``.
+    every meeting is then checked in double precision.  A link counts for both
+    vectors, also if only one of them visits the other's cell.  Equal vectors
+    count as one, and the members and visitors of crowded cells are compared in
+    blocks of ``block_rows``.
 
     Returns a row per row of ``df``: ``id_col``, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest id reachable, itself
@@ -159,7 +170,7 @@ def link_near_vectors(
         for batch in batches:
             if len(batch):
                 own = pa.array(index.own_cells(unit(matrix(batch.column("vector")))))
-                yield pa.RecordBatch.from_arrays([*batch.columns, own], [*batch.schema.names, "cell"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, own, own], [*batch.schema.names, "home", "cell"])
 
     def visit(batches):
         for batch in batches:
@@ -175,10 +186,10 @@ def link_near_vectors(
                 _, cells = index.visited_cells(unit(matrix(batch.column("vector").slice(start, 1000))))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(cells, return_counts=True)], ["cell", "n"])
 
-    fields = "vector array<double>, point long, copies long, cell long"
+    fields = "vector array<double>, point long, copies long, home long, cell long"
     chosen = points.select("vector", F.col("point").cast("long").alias("point"), "copies")
     members = stored(chosen.mapInArrow(place, fields), "cells")
-    visitors = chosen.mapInArrow(visit, fields)
+    visitors = members.drop("cell").mapInArrow(visit, fields)
     visits = chosen.select("vector").mapInArrow(count_visits, "cell long, n long")
     met = meetings(members, visitors, visits, block_rows)
 
@@ -186,25 +197,31 @@ def link_near_vectors(
         asks = table["asks"].to_numpy()
         units, point, copies = unit(matrix(table["vector"])), table["point"].to_numpy(), table["copies"].to_numpy()
         held, held_point, held_copies = units[~asks], point[~asks], copies[~asks]
-        asking, asking_point = units[asks], point[asks]
-        links, a, b = np.zeros(len(asking), np.int64), [], []
+        asking, asking_point, asking_copies, home = units[asks], point[asks], copies[asks], table["home"].to_numpy()[asks]
+        links, returned, a, b = np.zeros(len(asking), np.int64), np.zeros(len(held), np.int64), [], []
         for start in range(0, len(asking) if len(held) else 0, 1000):
             near = asking[start:start + 1000] @ held.T >= cosine
             near &= asking_point[start:start + 1000, None] != held_point
             links[start:start + 1000] = near @ held_copies
+            # a member that does not visit its visitor's cell would not count this link there
+            asker, partner = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            if len(asker):
+                homes, at = np.unique(home[start + asker], return_inverse=True)
+                missed = index.missed_visits(held[partner], table["cell"][0].as_py(), homes)[:, at]
+                returned[partner] += (near[np.ix_(asker, partner)].T & missed) @ asking_copies[start + asker]
             row, column = np.nonzero(near)
             a.append(asking_point[start + row])
             b.append(held_point[column])
-        linked = np.flatnonzero(links)
+        linked, answered = np.flatnonzero(links), np.flatnonzero(returned)
         names, at = np.unique(np.concatenate([*a, *b]) if a else np.zeros(0, np.int64), return_inverse=True)
         root = lowest_linked(len(names), at[:len(at) // 2], at[len(at) // 2:])
         joined = np.flatnonzero(root != np.arange(len(names)))
         return pa.table({
-            "point": np.concatenate([asking_point[linked], names[joined]]),
-            "other": pa.array([None] * len(linked) + names[root[joined]].tolist(), pa.int64()),
-            "links": np.concatenate([links[linked], np.zeros(len(joined), np.int64)])})
+            "point": np.concatenate([asking_point[linked], held_point[answered], names[joined]]),
+            "other": pa.array([None] * (len(linked) + len(answered)) + names[root[joined]].tolist(), pa.int64()),
+            "links": np.concatenate([links[linked], returned[answered], np.zeros(len(joined), np.int64)])})
 
-    found = stored(meetings.groupBy("cell", "held", "asked").applyInArrow(compare, "point long, other long, links long"), "near")
+    found = stored(met.groupBy("cell", "held", "asked").applyInArrow(compare, "point long, other long, links long"), "near")
     links = found.groupBy("point").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("other IS NOT NULL").select(F.col("point").alias("a"), F.col("other").alias("b")))
     told = (points.join(links, "point", "left").join(groups.withColumnRenamed("node", "point"), "point", "left")
