@@ -24,10 +24,10 @@ from tillroll.sources.tables import read_input
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or without anything known in a learned language."""
+    """Drop documents in which no language can be told, as they have no letters."""
     small_batches(spark)
     told = identify_language(docs, train_language_filters(docs))
-    return told.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") > 0)).select(*docs.columns)
+    return told.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from corpus_pipeline import known_languages
 from tillroll.llm import pieces
 from tillroll.llm.credentials import find_secrets, label_findings, mask_secrets, train_secret_model
 from tillroll.llm.language import identify_language, train_language_filters
@@ -118,11 +119,20 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert all(r.lang == r.lang_pred and 0 <= r.lang_score <= 1 for r in told)
     odd = identify_language(spark.createDataFrame([(1, None), (2, "12 34"), (3, "")], "doc_id int, text string"), filters)
     assert {r.lang_pred for r in odd.collect()} == {"und"}
+    short = identify_language(spark.createDataFrame([(1, "of"), (2, "ein"), (3, "x")], "doc_id int, text string"), filters)
+    assert [(r.lang_pred, r.lang_score > 0) for r in short.orderBy("doc_id").collect()][:2] == [("en", True), ("de", True)]
+
     net = train_byte_network(frame.where("doc_id % 4 > 0"), label_col="value", epochs=15)
     scored = score_quality(frame.where("doc_id % 4 = 0"), net).collect()
     assert np.mean([(r.quality_score >= 0.5) == (r.value == "1") for r in scored]) > 0.9
 
 
+def test_pipeline_keeps_short_texts_and_unknown_words(spark):
+    texts = sentences(40, 3) + ["Re.", "A.", "x", "Qzxv", "12", "", None]
+    frame = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in known_languages(spark, frame, "").collect()} == set(range(44))
+
+
 def test_decoding_in_small_parts_joins_rows_and_characters(monkeypatch):
     table = pieces.load_pieces(tokenizer_file("piece_bpe_32k.model"))
     texts = ["", "中文没有空格 é 😀", None, "", "a river  stone", "😀" * 20, ""]

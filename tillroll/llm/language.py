@@ -46,6 +46,12 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return value, inside
 
 
+def padded(column: pa.Array) -> pa.Array:
+    """Texts with spaces around them, so that even a single letter has an n-gram."""
+    before, after, between = (pa.scalar(x, pa.large_string()) for x in (" ", "  ", ""))
+    return pc.binary_join_element_wise(before, column.cast(pa.large_string()).fill_null(""), after, between)
+
+
 def slots_of(value: np.ndarray) -> list[np.ndarray]:
     return [(value * np.uint32(m)) >> np.uint32(32 - SLOT_BITS) for m in HASHES]
 
@@ -83,7 +89,7 @@ def train_language_filters(
         for batch in batches:
             of_row = np.array([number[x] for x in batch.column(0).to_pylist()], np.int64)
             for start, end in slices(batch.column(1)):
-                data, offsets = flat_bytes(batch.column(1).slice(start, end - start))
+                data, offsets = flat_bytes(padded(batch.column(1).slice(start, end - start)))
                 value, inside = grams(data, offsets)
                 lang = np.repeat(of_row[start:end], np.diff(offsets))[:len(value)]
                 for i in np.unique(lang):
@@ -118,7 +124,7 @@ def language_shares(filters: LanguageFilters, column: pa.Array) -> np.ndarray:
     by_chance = np.minimum(fills ** len(HASHES), 0.99)
     shares = np.zeros((len(column), count))
     for start, end in slices(column):
-        data, offsets = flat_bytes(column.slice(start, end - start))
+        data, offsets = flat_bytes(padded(column.slice(start, end - start)))
         value, inside = grams(data, offsets)
         if not len(value):
             continue
