@@ -252,6 +252,16 @@ def test_main_text_leaves_asides_out(spark):
     assert [got[10 + i] for i in range(8)] == [f"Story {i}" for i in range(8)]
 
 
+def test_main_text_leaves_repeated_parts_of_articles_out(spark):
+    page = ("<body class='no-sidebar'><div class='page has-comments'><article><div class=box><p>Tell your friends</p></div>"
+            "<p>Story <b>number</b> {}</p><div class=comments><p>Nice {}!</p></div></article></div><p>Since {}</p>")
+    pages = [(i, f"http://a.org/{i}", page.format(i, i, i)) for i in range(8)]
+    pages += [(10 + i, f"http://b.org/{i}", "<article><p>Copied story</p></article>") for i in range(8)]
+    frame = spark.createDataFrame(pages, "page_id int, url string, html string")
+    got = {r.page_id: r.main_text for r in extract_main_text(frame).collect()}
+    assert got == {i: f"Story number {i}" for i in range(8)} | {10 + i: "Copied story" for i in range(8)}
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")

@@ -6,6 +6,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,14 +48,25 @@ class Element:
     path: str
     aside: bool
     main: bool
+    marks: tuple[str, ...] = ()
     children: list[str] = field(default_factory=list)
 
 
+class Block(NamedTuple):
+    """A text with the path of its element; ``marks`` has the enclosing elements whose names speak of an aside."""
+
+    path: str
+    aside: bool
+    main: bool
+    marks: tuple[str, ...]
+    text: str
+
+
 @dataclass
 class Page:
-    """Blocks of text as (path, aside, inside the main element, text), and each element's (path, child tags)."""
+    """Blocks of text, and each element's (path, child tags)."""
 
-    blocks: list[tuple[str, bool, bool, str]] = field(default_factory=list)
+    blocks: list[Block] = field(default_factory=list)
     styles: list[tuple[str, str]] = field(default_factory=list)
 
 
@@ -62,9 +74,15 @@ def open_element(parent: Element, tag: str, attributes: str) -> Element:
     named = " ".join(x.strip("\"'") for x in NAMED.findall(attributes)) if attributes else ""
     words = {w.lower() for w in NAME_WORDS.findall(named)} if named else set()
     main = parent.main or tag in ("article", "main")
-    aside = parent.aside or tag in ASIDE_TAGS or bool(words & ASIDE_WORDS) or (tag == "header" and not parent.main)
+    aside = parent.aside or tag in ASIDE_TAGS or (tag == "header" and not parent.main)
     parent.children.append(tag)
-    return Element(tag, f"{parent.path}/{tag}{'.' + '.'.join(sorted(words)) if words else ''}", aside, main)
+    path = f"{parent.path}/{tag}{'.' + '.'.join(sorted(words)) if words else ''}"
+    marked = words & ASIDE_WORDS and tag not in ("html", "body", "main")
+    return Element(tag, path, aside, main, (*parent.marks, path) if marked else parent.marks)
+
+
+def stands_apart(element: Element, outer: Element) -> bool:
+    return (element.aside, element.marks) != (outer.aside, outer.marks)
 
 
 def parse(source: str) -> Page:
@@ -77,7 +95,7 @@ def parse(source: str) -> Page:
             words = " ".join(html.unescape("".join(text)).split())
             if words:
                 inner = next(e for e in reversed(stack) if e.tag in BLOCK or not e.tag)
-                page.blocks.append((inner.path, stack[-1].aside, stack[-1].main, words))
+                page.blocks.append(Block(inner.path, stack[-1].aside, stack[-1].main, stack[-1].marks, words))
             text.clear()
 
     def close(tag: str) -> None:
@@ -99,12 +117,11 @@ def parse(source: str) -> Page:
             text.append(" ")
             continue
         block = tag in BLOCK
-        before = stack[-1].aside
         if found["end"]:
             if block:
                 end_block()
-            if any(e.tag == tag for e in stack):
-                if stack[-1].aside and not block:
+            if opened := next((i for i in reversed(range(len(stack))) if stack[i].tag == tag), 0):
+                if stands_apart(stack[-1], stack[opened - 1]):
                     end_block()
                 close(tag)
             continue
@@ -120,7 +137,7 @@ def parse(source: str) -> Page:
         if tag in VOID:
             continue
         element = open_element(stack[-1], tag, found["attributes"])
-        if element.aside and not before:
+        if stands_apart(element, stack[-1]):
             end_block()
         stack.append(element)
     if at < len(source):
@@ -132,15 +149,18 @@ def parse(source: str) -> Page:
 
 
 def main_text(source: str | None, dull: set[str]) -> str:
-    """The blocks that are no asides, of the article or main element where there is one.
+    """The blocks that are no asides and whose path is not in ``dull``, of the article or main element where there is one."""
+    blocks = [b for b in parse(source or "").blocks if not b.aside and b.path not in dull]
+    main = [b for b in blocks if b.main]
+    chosen = [b for b in main if not b.marks] or max(
+        unmarked(blocks), unmarked(main), key=lambda some: sum(len(b.text) for b in some))
+    return "\n\n".join(b.text for b in chosen)
 
-    Outside such an element, branches whose path is in ``dull`` are left out.
-    """
-    blocks = [b for b in parse(source or "").blocks if not b[1]]
-    chosen = [b[3] for b in blocks if b[2]]
-    if not chosen:
-        chosen = [text for path, _, _, text in blocks if not dull or not any(path == d or path.startswith(d + "/") for d in dull)]
-    return "\n\n".join(chosen)
+
+def unmarked(blocks: list[Block]) -> list[Block]:
+    """The blocks without marks; an element around all of them is a wrapper, whose name tells nothing about its content."""
+    wrappers = set.intersection(*(set(b.marks) for b in blocks)) if blocks else set()
+    return [b for b in blocks if wrappers.issuperset(b.marks)]
 
 
 def site_nodes(pages: DataFrame, decay: float = 0.9) -> DataFrame:
@@ -150,37 +170,36 @@ def site_nodes(pages: DataFrame, decay: float = 0.9) -> DataFrame:
     the text of its own blocks.  The importance of each is the entropy of its
     distribution over the host's pages, as a share of the largest possible:
     0 if all pages agree, 1 if no two do.  Many children make the presentation
-    count for more (``1 - decay ** children``).
+    count for more (``1 - decay ** children``).  Copies of a page count once.
     """
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column(1)):
-                rows = {"host": [], "path": [], "style": [], "content": [], "children": []}
+                rows = {"host": [], "page": [], "path": [], "style": [], "content": [], "children": []}
                 part = batch.slice(start, end - start)
-                for host, source in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                for host, source, number in zip(*(c.to_pylist() for c in part.columns), strict=True):
                     page, content, style, children = parse(source), {}, {}, {}
-                    for path, _, main, text in page.blocks:
-                        if not main:
-                            content.setdefault(path, []).append(text)
+                    for block in page.blocks:
+                        content.setdefault(block.path, []).append(block.text)
                     for path, tags in page.styles:
                         if path in content:
                             style.setdefault(path, []).append(tags)
                             children[path] = max(children.get(path, 0), len(tags.split()))
                     for path, texts in content.items():
                         for column, value in zip(rows.values(), (
-                                host, path, "|".join(style.get(path, ())), "\n".join(texts), children.get(path, 0)), strict=True):
+                                host, number, path, "|".join(style.get(path, ())), "\n".join(texts), children.get(path, 0)), strict=True):
                             column.append(value)
                 yield pa.RecordBatch.from_arrays([
-                    *(pa.array(rows[c], pa.string()) for c in ("host", "path", "style", "content")),
-                    pa.array(rows["children"], pa.int64())], list(rows))
+                    pa.array(values, pa.int64() if name in ("page", "children") else pa.string())
+                    for name, values in rows.items()], list(rows))
 
-    seen = pages.select("host", "html").dropna().mapInArrow(
-        nodes, "host string, path string, style string, content string, children long")
-    hashed = seen.select("host", "path", "children", F.explode(F.array(
+    seen = pages.select("host", "html", F.xxhash64("html").alias("page")).dropna().mapInArrow(
+        nodes, "host string, page long, path string, style string, content string, children long")
+    hashed = seen.select("host", "page", "path", "children", F.explode(F.array(
         F.struct(F.lit("style").alias("kind"), F.xxhash64("style").alias("value")),
         F.struct(F.lit("content").alias("kind"), F.xxhash64("content").alias("value")))).alias("x"))
-    counts = hashed.groupBy("host", "path", "x").agg(F.count("*").alias("n"), F.max("children").alias("children"))
+    counts = hashed.dropDuplicates(["host", "page", "path", "x"]).groupBy("host", "path", "x").agg(F.count("*").alias("n"), F.max("children").alias("children"))
     spread = counts.groupBy("host", "path", "x.kind").agg(
         F.sum("n").alias("pages"), F.max("children").alias("children"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
     entropy = F.when(F.col("pages") > 1, 1 - F.col("nlogn") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
@@ -197,10 +216,11 @@ def extract_main_text(
 ) -> DataFrame:
     """Add ``main_text``, the article of each page without menus, adverts, forms, comments and other asides.
 
-    Asides are told by their element, class, id or role.  Where a page marks no
-    article or main element, branches that the merged style tree of its host
-    finds unimportant (below ``least_importance`` on at least ``least_pages``
-    pages) are left out as well.  Character references are decoded, white
+    Elements that the merged style tree of a page's host finds unimportant (below
+    ``least_importance`` on at least ``least_pages`` different pages) are left
+    out, also inside an article.  Other asides are told by their element, class,
+    id or role, but the names of an element around the whole text do not count.
+    Character references are decoded, white
     space inside a block becomes one space, and blocks are joined by an empty
     line.  A null or empty page gives an empty text; a null URL has no site.
     A column named ``main_text`` is replaced.
