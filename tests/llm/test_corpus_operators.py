@@ -240,6 +240,20 @@ def test_secrets_are_found_and_masked(spark):
     assert [r.text for r in masked[60:]] == [*texts[60:], None, ""]
 
 
+def test_secrets_inside_of_urls_are_found(spark):
+    # made-up keys, passwords and hosts
+    key = [f"{zlib.crc32(bytes([i])):08x}" * 2 + f"{zlib.crc32(bytes([i, 1])):08x}" for i in range(60)]
+    texts = [f'the lamp password = "{k}" of bread' for k in key] + [f"mail to user{k}@example.com today" for k in key]
+    texts += [f"see https://host.org/river/{i} there" for i in range(20)]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = train_secret_model(label_findings(frame), frame)
+    asked = [(1, f"go https://host.org/x?page=2&token={key[3]}&b=1 now"), (2, f"db postgres://lamp:{key[4]}@host/base"),
+             (3, "see https://host.org/river/stone here")]
+    masked = mask_secrets(find_secrets(spark.createDataFrame(asked, "doc_id int, text string"), model)).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == ["go https://host.org/x?page=2&token=[secret]&b=1 now", "db postgres://lamp:[secret]@host/base",
+                                        asked[2][1]]
+
+
 def test_main_text_leaves_asides_out(spark):
     page = ("<html><head><title>T</title></head><body><nav><a>Home</a></nav><div class='cookie-notice'>Accept</div><article>"
             "<h1>A &amp; B</h1><p>First\n <b>bold</b><br>line<p>Second<div class=comments><p>Nice!</p></div></article><footer>F</footer>")

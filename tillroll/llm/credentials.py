@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,6 +19,10 @@ from tillroll.llm.storage import stored
 # long unbroken runs, values assigned to a name, and private key blocks
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}={0,2}")
 ASSIGNED = re.compile(r"""[:=][ \t]*(?:"([^"\s]{8,})"|'([^'\s]{8,})'|([^\s"'`,;<>]{8,}))""")
+# values inside of URLs and forms: of a query or fragment, and the password before a host
+QUERY_VALUE = re.compile(r"""[?&#][^\s=&?#"'<>]{1,100}=([^\s"'`<>&#;,]{8,})""")
+LOGIN = re.compile(r"""://[^\s/?#@:"'<>]*:([^\s/?#"'<>]+)@""")
+LOGIN_BEFORE = re.compile(r"://[^\s/?#@]*$")
 KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----.*?(?:-----END [A-Z ]*PRIVATE KEY-----|\Z)", re.S)
 
 # formats that issuers of access keys document, and values that look alike but open nothing
@@ -46,18 +51,36 @@ class SecretModel:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Start and end of everything that may be a secret, in order and without overlaps."""
+    """Start and end of everything that may be a secret, in order; they may overlap.
+
+    A URL is none itself, but the values inside of it are.
+    """
     found = [m.span() for m in KEY_BLOCK.finditer(text)] if "-----BEGIN" in text else []
-    found += [next(m.span(i) for i in (1, 2, 3) if m[i]) for m in ASSIGNED.finditer(text)]
+    for m in ASSIGNED.finditer(text):
+        start, end = next(m.span(i) for i in (1, 2, 3) if m[i])
+        if not text.startswith("//", start) and "://" not in text[start:end]:
+            found.append((start, end))
+    found += [m.span(1) for m in QUERY_VALUE.finditer(text)]
+    found += [m.span(1) for m in LOGIN.finditer(text)] if "://" in text else []
     found += [m.span() for m in TOKEN.finditer(text) if not m[0].isalpha()]
-    kept, end = [], -1
-    for span in sorted(found, key=lambda s: (s[0], -s[1])):
-        if span[0] >= end:
-            kept.append(span)
-            end = span[1]
+    return sorted(set(found))
+
+
+def without_overlaps(found: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    """Of overlapping findings the longest, in order."""
+    kept = []
+    for start, end, score in sorted(found, key=lambda s: (s[0] - s[1], s[0])):
+        at = bisect.bisect(kept, (start,))
+        if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or kept[at][0] >= end):
+            kept.insert(at, (start, end, score))
     return kept
 
 
+def in_login(text: str, start: int, end: int) -> bool:
+    """Whether a value stands right before the host of a URL, as passwords and access tokens do."""
+    return text[end:end + 1] == "@" and bool(LOGIN_BEFORE.search(text, max(0, start - 200), start))
+
+
 def describe(text: str, start: int, end: int, words: frozenset[str]) -> list[float]:
     """The features of one candidate: the value itself, what it looks like and what stands around it."""
     value = text[start:end]
@@ -69,11 +92,14 @@ def describe(text: str, start: int, end: int, words: frozenset[str]) -> list[flo
                 covered[i:i + size] = True
                 break
     before, after = text[max(0, start - 60):start], text[end:end + 20]
+    login = in_login(text, start, end)
+    if login:
+        before, after = ":", ""
     near = " ".join([*before.lower().split()[-4:], *after.lower().split()[:1]])
     return [float(min(len(value), 200)), sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / len(value),
             kinds.count("d") / len(value), len(set(value)) / min(len(value), 64), float(covered.mean()),
             float(sum(value.count(c) for c in "/.@") + (before[-1:] in "/@." and bool(before)) + (after[:1] in ("@", "/"))),
-            float(any(name in near for name in SECRET_NAMES)), float(before.rstrip("\"' \t")[-1:] in ("=", ":")),
+            float(login or any(name in near for name in SECRET_NAMES)), float(before.rstrip("\"' \t")[-1:] in ("=", ":")),
             float(before[-1:] in ("'", '"'))]
 
 
@@ -82,10 +108,11 @@ def known_label(text: str, start: int, end: int) -> int | None:
     value, before = text[start:end], text[max(0, start - 40):start].lower()
     if KNOWN_SECRET.fullmatch(value):
         return 1
-    if HARMLESS.fullmatch(value) or text[end:end + 1] == "@":
+    login = in_login(text, start, end)
+    if HARMLESS.fullmatch(value) or (text[end:end + 1] == "@" and not login):
         return 0
     name = re.search(r"([a-z_\-]+)[\"']?\s*[:=]\s*[\"']?$", before)
-    if name and any(x in name[1] for x in SECRET_NAMES) and re.search(r"\d", value) and len(set(value)) >= 8:
+    if (login or name and any(x in name[1] for x in SECRET_NAMES)) and re.search(r"\d", value) and len(set(value)) >= 8:
         return 1
     return None
 
@@ -121,8 +148,7 @@ def train_secret_model(
     """Train the forest on labelled findings (columns as in :func:`label_findings`).
 
     At most about ``sample_rows`` findings are used.  The dictionary holds the
-    most frequent words of three letters or more in ``texts``, a sample of
-    ordinary texts.  With a single label or none, every candidate gets it
+    most frequent words of three letters or more in ``texts``.  With a single label or none, every candidate gets it
     (secret, if there is none).
     """
     counted = (texts.select(F.explode(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+")).alias("word"))
@@ -184,7 +210,8 @@ def votes(model: SecretModel, values: np.ndarray) -> np.ndarray:
 
 
 def find_secrets(df: DataFrame, model: SecretModel, text_col: str = "text", least_score: float = 0.5) -> DataFrame:
-    """Add ``secrets``: start, end (in characters) and score of every candidate that the forest accepts.
+    """Add ``secrets``: start, end (in characters) and score of every candidate that the forest accepts,
+    the longest where they overlap.
 
     Null and empty texts have none.  A column of that name is replaced.
     """
@@ -199,7 +226,8 @@ def find_secrets(df: DataFrame, model: SecretModel, text_col: str = "text", leas
         if places:
             for (i, start, end), score in zip(places, votes(model, np.array(described)).tolist(), strict=True):
                 if score >= least_score:
-                    rows[i].append({"start": start, "end": end, "score": score})
+                    rows[i].append((start, end, score))
+        rows = [[{"start": start, "end": end, "score": score} for start, end, score in without_overlaps(row)] for row in rows]
         return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))
 
     return df.withColumn("secrets", scan.asNondeterministic()(F.col(text_col)))
