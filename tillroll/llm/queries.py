@@ -80,11 +80,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_model(documents: DataFrame, sample_rows: int = 20_000) -> SecretModel:
-    """A forest trained on the findings that known formats label in about ``sample_rows`` documents."""
+    """A forest trained on the findings that known formats label in about ``sample_rows`` documents, and the words of all."""
     share = min(1.0, sample_rows / max(1, documents.count()))
     sample = documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    few = sample.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 100_000)
-    return train_secret_model(label_findings(sample), few)
+    return train_secret_model(label_findings(sample), documents)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
