@@ -12,6 +12,7 @@ from tillroll.llm.language import identify_language, train_language_filters
 from tillroll.llm.near_vectors import link_near_vectors
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.packing import pack_examples
+from tillroll.llm.personal_data import find_personal_data
 from tillroll.llm.pieces import add_decoded_text, add_piece_ids, load_pieces
 from tillroll.llm.quality import labelled_sample, score_quality, train_byte_network
 from tillroll.llm.simhash import group_near_duplicates
@@ -110,3 +111,20 @@ def document_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = add_decoded_text(add_piece_ids(documents, pieces), pieces)
     return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_ids"),
                           (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts of the certain kinds, a digest of their places, and all places as text."""
+    certain = ["email", "ip", "card", "phone"]
+    documents = read_texts(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(documents)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("personal_data", lambda x: x["kind"].isin(*kinds))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.select("doc_id", *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
+                        F.sha2(places(of_kinds(*certain)), 256).alias("base_sha256"),
+                        places(F.col("personal_data")).alias("spans"))
