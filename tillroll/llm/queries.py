@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,10 @@ from tillroll.llm.personal_data import find_personal_data
 from tillroll.llm.pieces import add_decoded_text, add_piece_ids, load_pieces
 from tillroll.llm.quality import labelled_sample, score_quality, train_byte_network
 from tillroll.llm.simhash import group_near_duplicates
+from tillroll.llm.storage import stored
 from tillroll.llm.substrings import remove_repeated_passages
 from tillroll.llm.text import small_batches
+from tillroll.llm.vector_codes import encode_vectors, scaled_vectors, train_codebooks
 from tillroll.llm.webpages import extract_main_text
 from tillroll.sources.tables import read_input
 
@@ -128,3 +131,14 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
                         F.sha2(places(of_kinds(*certain)), 256).alias("base_sha256"),
                         places(F.col("personal_data")).alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings as codes of 16 bytes, with the error of each, the errors of its label, and a digest of the codebooks."""
+    vectors = scaled_vectors(read_input(spark, data_dir, "embeddings"), "embedding", 256).select("vec_id", "label", "scaled")
+    codebooks = train_codebooks(vectors, "vec_id")
+    coded = stored(encode_vectors(vectors, codebooks), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
