@@ -96,11 +96,12 @@ def train_codebooks(vectors: DataFrame, id_col: str, parts: int = 16, entries: i
                .withColumn("entry", entry_of(codebooks)("position", "part")).repartition(homes, *home))
     for turn in range(rounds):
         if turn:
-            members = members.checkpoint()
             told = members.withColumn("next", entry_of(codebooks)("position", "part"))
             stay = told.where("next = entry").drop("next")
             moved = told.where("next <> entry").withColumn("entry", F.col("next")).drop("next").repartition(homes, *home)
             members = stay.unionByName(moved)
+        if turn + 1 < rounds:
+            members = members.checkpoint()
         codebooks = updated(codebooks, members)
     return codebooks
 
