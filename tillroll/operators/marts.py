@@ -1,4 +1,4 @@
-"""Gold marts and other aggregate reports over silver.
+"""Gold marts and other aggregate reports over silver, and a check of marts against each other.
 
 Every mart is one hash aggregation (partial aggregation before the shuffle, so
 a hot group costs one row per input partition), followed by a sort of the
@@ -8,6 +8,8 @@ last, so every result has one fixed order.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,3 +184,23 @@ def late_arrivals_by_quarter(silver: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(late, F.col("line_total"))), F.lit(0)).cast("double").alias("late_revenue"),
                  F.max(F.datediff("_arrival", "purchase_date")).cast("int").alias("max_lag_days"))
             .orderBy(F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last()))
+
+
+def reconcile(marts: dict[str, DataFrame]) -> DataFrame:
+    """Per mart: rows, revenue, its difference from the overall revenue in ``global_kpis``, and whether the two agree.
+
+    Revenue is summed exactly to cents.  ``top_products`` holds only some
+    products, so there a smaller sum agrees as well.  Two sums without any
+    revenue agree; one without and one with do not.
+    """
+    cents = F.col("revenue").cast("decimal(28,2)")
+    sums = functools.reduce(DataFrame.unionByName, [
+        df.agg(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("rows"), F.sum(cents).alias("_revenue"))
+        for name, df in marts.items()])
+    overall = marts["global_kpis"].agg(F.sum(cents).alias("_overall"))
+    gap = F.col("_revenue") - F.col("_overall")
+    equal = F.when(F.col("mart") == "top_products", gap <= 0).otherwise(gap == 0)
+    neither = F.col("_revenue").isNull() & F.col("_overall").isNull()
+    # one row on the right, so every sum meets exactly one
+    return sums.join(F.broadcast(overall), F.lit(True)).select(
+        "mart", "rows", M.revenue(), gap.cast("double").alias("revenue_gap"), (neither | F.coalesce(equal, F.lit(False))).alias("agrees"))

@@ -14,6 +14,7 @@ the write, not by scanning the result again.
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,13 +22,12 @@ from pyspark.sql import functions as F
 
 from tillroll.context import fresh_dir, published_dir
 from tillroll.operators import marts
-from tillroll.operators.cleaning import clean_sales, deduplicate, valid_lines, with_calendar
+from tillroll.operators.cleaning import clean_sales
 from tillroll.schemas import RAW_LINE_COLUMNS, RAW_LINE_SCHEMA, SILVER_COLUMNS
 from tillroll.sources.csv_files import export_single_csv, read_csv, write_csv
 from tillroll.sources.tables import (
     DEFAULT_FORMAT,
     append_with_new_columns,
-    path_exists,
     read_input,
     read_merged,
     read_table,
@@ -106,6 +106,33 @@ def preview_marts(spark: SparkSession, gold_root: str, n: int = 20, fmt: str = D
         df.show(n, truncate=False)
 
 
+def refresh_from_csv(spark: SparkSession, landed: str, root: str | None = None, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Bronze, silver and the marts from the landed header CSV files in the folder ``landed``; returns silver as written.
+
+    How lines are spread over files does not matter, and a second run on the
+    same files gives the same tables.
+    """
+    root = root or published_dir(spark)
+    refresh(spark, read_csv(spark, landed, RAW_LINE_SCHEMA), root, fmt)
+    return read_table(spark, f"{root}/silver", fmt).select(*SILVER_COLUMNS)
+
+
+def mart_reconciliation(spark: SparkSession, gold_root: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Whether the marts published below ``gold_root`` agree with each other, one row per mart; none is computed anew."""
+    return marts.reconcile(read_marts(spark, gold_root, fmt))
+
+
+def mart_readback(spark: SparkSession, gold_root: str, n: int = 20, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Show the first ``n`` rows of each published mart and return them as (mart, row), the row as JSON."""
+    preview_marts(spark, gold_root, n, fmt)
+    return union_all([df.limit(n).select(F.lit(name).alias("mart"), F.to_json(F.struct(*df.columns)).alias("row"))
+                      for name, df in read_marts(spark, gold_root, fmt).items()])
+
+
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 # -- runnable jobs over a data folder ------------------------------------------
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,22 +169,6 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return spark.createDataFrame(refresh(spark, _raw(spark, data_dir), root), "layer string, rows bigint")
 
 
-def mart_readback(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the marts, then load each and show up to 20 rows; returns the
-    first 20 rows of every mart as (mart, row) with the row rendered as JSON."""
-    root = root or published_dir(spark)
-    gold_build(spark, data_dir, root)
-    parts = []
-    for name, df in read_marts(spark, f"{root}/gold").items():
-        df.show(20, truncate=False)
-        parts.append(df.limit(20).select(F.lit(name).alias("mart"),
-                                         F.to_json(F.struct(*df.columns)).alias("row")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def mart_csv_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export every mart as one header CSV file; per mart: data files, header, data rows."""
     root = root or published_dir(spark)
@@ -171,10 +182,7 @@ def mart_csv_export(spark: SparkSession, data_dir: str, root: str | None = None)
                         read_table(spark, f"{root}/gold/{name}").schema).count()
         parts.append(files.agg(F.lit(name).alias("mart"), F.count_distinct("_file").alias("data_files"),
                                F.first(header).alias("header"), F.lit(rows).cast("bigint").alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def raw_csv_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -193,59 +201,3 @@ def schema_merge_write(spark: SparkSession, data_dir: str, path: str | None = No
     write_table(silver.filter(~F.coalesce(F.col("year") == 2024, F.lit(False))).select(*narrow), path)
     append_with_new_columns(spark, silver.filter(F.col("year") == 2024).select(*SILVER_COLUMNS), path)
     return read_merged(spark, path).select(*SILVER_COLUMNS)
-
-
-# -- incremental silver --------------------------------------------------------
-
-def applied_version(spark: SparkSession, root: str, fmt: str = DEFAULT_FORMAT) -> int:
-    """The silver version that the file log below ``root`` vouches for; 0 before the first merge."""
-    if not path_exists(spark, f"{root}/applied"):
-        return 0
-    return read_table(spark, f"{root}/applied", fmt).agg(F.max("version")).first()[0] or 0
-
-
-def merge_landed(spark: SparkSession, landed: DataFrame, root: str, fmt: str = DEFAULT_FORMAT) -> int:
-    """Merge landed lines into the silver table below ``root``; returns its version.
-
-    Files that ``{root}/applied`` records are skipped, and without other files
-    nothing is written.  Valid new lines and the stored silver rows are
-    deduplicated together by the silver rule (latest file wins), so a valid
-    line from a later file replaces the stored row and an invalid line changes
-    nothing.  The result becomes ``{root}/silver/v<n>``, and its files are
-    recorded last: a run that fails before leaves the earlier version in force,
-    and the next run writes the unfinished one anew.
-    """
-    version = applied_version(spark, root, fmt)
-    if version:
-        applied = read_table(spark, f"{root}/applied", fmt).select(F.col("source_file").alias("_applied"))
-        landed = landed.join(applied, F.col("source_file").eqNullSafe(F.col("_applied")), "left_anti")
-        if landed.isEmpty():
-            return version
-    merged = with_calendar(valid_lines(landed)).select(*SILVER_COLUMNS)
-    if version:
-        merged = read_table(spark, f"{root}/silver/v{version}", fmt).select(*SILVER_COLUMNS).unionByName(merged)
-    write_table(deduplicate(merged).select(*SILVER_COLUMNS), f"{root}/silver/v{version + 1}", fmt)
-    files = landed.select("source_file").distinct().withColumn("version", F.lit(version + 1))
-    write_table(files, f"{root}/applied", fmt, mode="append")
-    return version + 1
-
-
-def incremental_silver_merge(spark: SparkSession, data_dir: str, root: str | None = None,
-                             runs: int = 4) -> DataFrame:
-    """Merge the landed files into silver in ascending order, in ``runs`` batches of arrival months.
-
-    Batches are half-open ranges of file paths, which the scan can push down;
-    lines without a path belong to the first.  Given the ``root`` of an earlier
-    run, only files that it has not applied are merged.  Returns the final silver.
-    """
-    root = root or fresh_dir(spark, "incremental_silver")
-    raw, path = _raw(spark, data_dir), F.col("source_file")
-    months = raw.select(F.substring(path, 1, len("landing/YYYY-MM")).alias("month")).where("month IS NOT NULL").distinct()
-    starts = [r[0] for r in months.orderBy("month").collect()]
-    edges = starts[::max(1, -(-len(starts) // runs))][1:]
-    for low, high in zip([None, *edges], [*edges, None], strict=True):
-        batch = raw if low is None else raw.filter(path >= low)
-        if high is not None:
-            batch = batch.filter((path < high) | path.isNull() if low is None else path < high)
-        version = merge_landed(spark, batch, root)
-    return read_table(spark, f"{root}/silver/v{version}").select(*SILVER_COLUMNS)
