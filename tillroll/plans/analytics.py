@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, customers, directory, forecast, sampling, segments, timeseries
+from tillroll.operators import baskets, conforming, customers, directory, forecast, repurchase, sampling, segments, timeseries
 from tillroll.plans.sales import SILVER_CTE, silver
 from tillroll.sources.tables import read_input
 
@@ -114,6 +114,19 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_demand_forecast(silver(spark, data_dir))
 
 
+def conform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver lines with products, categories, branches and countries as the reference tables spell them."""
+    catalog, branches = _catalog(spark, data_dir), _branches(spark, data_dir)
+    listed = {"product": catalog, "category": catalog, "branch": branches, "country": branches}
+    return conforming.conform(silver(spark, data_dir), listed).select(
+        "transaction_id", "purchase_date", "customer_id", "country", "branch", "product", "category", "units", "line_total")
+
+
+def repurchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer is to buy within 30 days, for the last 30 days of data and for the next."""
+    return repurchase.repurchase_scores(silver(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the exact reports.
 # ---------------------------------------------------------------------------
@@ -215,3 +228,23 @@ b AS (SELECT DISTINCT customer_id, product FROM silver WHERE customer_id IS NOT
 SELECT x.product AS product_a, y.product AS product_b, count(*) AS customers
 FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product < y.product
 GROUP BY 1, 2 ORDER BY customers DESC, product_a, product_b LIMIT 100"""
+
+_SPELLING_KEY = r"lower(regexp_replace(strip_accents(split_part({0}, '|', 1)), '[\s\p{{Z}}\x{{2010}}\x{{2011}}-]', '', 'g'))"
+
+
+def _listed(column: str, table: str) -> str:
+    key = _SPELLING_KEY.format(column)
+    return f"{column}_names AS (SELECT {key} AS k, min({column}) AS listed FROM {table} GROUP BY 1)"
+
+
+CONFORM_SALES_SQL = "WITH " + SILVER_CTE + f""",
+{_listed("product", "product_catalog")}, {_listed("category", "product_catalog")},
+{_listed("branch", "branch_directory")}, {_listed("country", "branch_directory")}
+SELECT transaction_id, purchase_date, customer_id, coalesce(n.listed, country) AS country,
+       coalesce(b.listed, branch) AS branch, coalesce(p.listed, product) AS product,
+       coalesce(c.listed, category) AS category, units, line_total
+FROM silver
+LEFT JOIN product_names p ON p.k = {_SPELLING_KEY.format("product")}
+LEFT JOIN category_names c ON c.k = {_SPELLING_KEY.format("category")}
+LEFT JOIN branch_names b ON b.k = {_SPELLING_KEY.format("branch")}
+LEFT JOIN country_names n ON n.k = {_SPELLING_KEY.format("country")}"""

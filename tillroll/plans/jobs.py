@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tillroll.context import fresh_dir, published_dir
 from tillroll.operators import marts
-from tillroll.operators.cleaning import clean_sales
+from tillroll.operators.cleaning import clean_sales, valid_lines
+from tillroll.operators.history import line_versions
 from tillroll.schemas import RAW_LINE_COLUMNS, RAW_LINE_SCHEMA, SILVER_COLUMNS
 from tillroll.sources.csv_files import export_single_csv, read_csv, write_csv
 from tillroll.sources.tables import (
@@ -192,6 +193,13 @@ def raw_csv_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = N
     return read_csv(spark, folder, RAW_LINE_SCHEMA)
 
 
+def sales_line_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write every version of each sale, with the files between which it held, as a table and return it."""
+    path = path or fresh_dir(spark, "sales_line_history")
+    write_table(line_versions(valid_lines(_raw(spark, data_dir))), path)
+    return read_table(spark, path)
+
+
 def schema_merge_write(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write silver rows outside 2024 without month and source_file, append the 2024
     rows with every column, and read the widened table back."""

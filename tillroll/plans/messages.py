@@ -14,8 +14,11 @@ from tillroll.context import fresh_dir
 from tillroll.operators import directory, events as ev
 from tillroll.operators.sessions import customer_sessions as sessions_of
 from tillroll.operators.timeseries import minute_revenue_anomalies
+from tillroll.operators.reporting import compare_days
+from tillroll.plans.sales import SILVER_CTE, silver
 from tillroll.sources.messages import read_published, write_messages
 from tillroll.sources.tables import read_input, read_table, write_table
+from tillroll.streaming.archive import first_delivery_frame
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,12 @@ def publish_sale_events(spark: SparkSession, data_dir: str, sink: str | None = N
     return read_published(spark, target, fmt)
 
 
+def stream_vs_landed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and revenue per day and branch as streamed and as landed in files, on the days with streamed sales."""
+    events = ev.decode_messages(first_delivery_frame(_messages(spark, data_dir)))
+    return compare_days(events, silver(spark, data_dir))
+
+
 def window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall KPIs per 30 s event-time window sliding every 10 s."""
     return ev.window_kpis(_events(spark, data_dir)).orderBy("window_start")
@@ -183,6 +192,22 @@ SELECT msg_partition, msg_offset, transaction_id, "timestamp", customer_id, coun
        category, units, unit_price, line_total, channel, payment_method, ingest_ts, event_ts
 FROM decoded"""
 
+STREAM_VS_LANDED_SALES_SQL = "WITH " + SILVER_CTE + "," + DECODED_CTE + """,
+delivered AS (
+  SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS sale_date, branch, line_total FROM decoded
+  WHERE payload IS NOT NULL AND octet_length(payload) > 0
+  QUALIFY row_number() OVER (PARTITION BY payload ORDER BY ingest_ts, msg_partition, msg_offset) = 1
+),
+streamed AS (SELECT sale_date, branch, count(*) AS n, coalesce(sum(line_total), 0) AS revenue
+             FROM delivered WHERE sale_date IS NOT NULL GROUP BY ALL),
+landed AS (SELECT purchase_date AS sale_date, branch, count(*) AS n, coalesce(sum(line_total), 0) AS revenue
+           FROM silver WHERE purchase_date IN (SELECT sale_date FROM streamed) GROUP BY ALL)
+SELECT coalesce(s.sale_date, l.sale_date) AS sale_date, coalesce(s.branch, l.branch) AS branch,
+       coalesce(s.n, 0) AS streamed_sales, CAST(coalesce(s.revenue, 0) AS DOUBLE) AS streamed_revenue,
+       coalesce(l.n, 0) AS landed_sales, CAST(coalesce(l.revenue, 0) AS DOUBLE) AS landed_revenue,
+       CAST(coalesce(s.revenue, 0) - coalesce(l.revenue, 0) AS DOUBLE) AS revenue_gap
+FROM streamed s FULL JOIN landed l ON s.sale_date = l.sale_date AND s.branch IS NOT DISTINCT FROM l.branch"""
+
 _SLIDING_CTE = """,
 windowed AS (
   SELECT d.*, make_timestamp((epoch_us(event_ts) // 10000000 - k) * 10000000) AS window_start

@@ -185,6 +185,24 @@ def mean_units(total: str, count: str) -> str:
 
 SILVER_SQL = "WITH " + SILVER_CTE + " SELECT * FROM silver"
 
+_LINE_VALUES = ("purchase_date, customer_id, country, branch, product, category, units, unit_price, line_total, "
+                "channel, payment_method")
+
+SALES_LINE_HISTORY_SQL = "WITH " + VALID_CTE + f""",
+per_file AS (
+  SELECT *, row({_LINE_VALUES}) AS line_values FROM valid WHERE transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id, source_file
+    ORDER BY {", ".join(c + " NULLS LAST" for c in _LINE_VALUES.split(", "))}) = 1
+),
+compared AS (
+  SELECT *, lag(line_values) OVER w AS before, row_number() OVER w AS n FROM per_file
+  WINDOW w AS (PARTITION BY transaction_id ORDER BY source_file)
+)
+SELECT transaction_id, CAST(row_number() OVER w AS INTEGER) AS version, source_file AS valid_from,
+       lead(source_file) OVER w AS valid_to, {_LINE_VALUES}
+FROM compared WHERE n = 1 OR before IS DISTINCT FROM line_values
+WINDOW w AS (PARTITION BY transaction_id ORDER BY source_file)"""
+
 GLOBAL_KPIS_SQL = "WITH " + SILVER_CTE + f"""
 SELECT count(transaction_id) AS transactions,
        CAST(sum(line_total) AS DOUBLE) AS revenue,
