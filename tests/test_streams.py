@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import assert_same_rows, spark_rows
+from tests.conftest import duck_for
+from tests.rows import assert_matches_sql, assert_same_rows, spark_rows
 from tillroll.operators import events as ev
 from tillroll.plans import messages as msg, streams
+from tillroll.sources.messages import read_message_stream
 from tillroll.streaming import archive, kpis
+from tillroll.streaming.sinks import read_stream_table, start_table_stream, wait_for_queries
+
+
+@pytest.fixture
+def duck_for_small(sf0001):
+    return duck_for(sf0001)
 
 
 def _fresh():
@@ -34,6 +44,35 @@ def test_live_kpis_equal_batch_window_kpis(spark, sf0001):
     assert_same_rows(spark_rows(got), spark_rows(msg.window_kpis(spark, sf0001)), ordered=True)
 
 
+def test_live_board_keeps_whole_tables_in_order_and_shows_their_first_rows(spark, sf0001, duck_for_small, capsys):
+    root = _fresh()
+    assert_matches_sql(streams.live_kpi_board(spark, sf0001, root), duck_for_small, streams.LIVE_KPI_BOARD_SQL, ordered=True)
+    shown = capsys.readouterr().out
+    assert all(f"== {name}" in shown for name in kpis.KPI_KEYS)
+    assert "only showing top 5 rows" in shown and "only showing top 10 rows" in shown
+    countries = shown.partition("== window_sales_by_country")[2].splitlines()[4:14]
+    first = duck_for_small.execute(f"SELECT name, place FROM ({streams.LIVE_KPI_BOARD_SQL}) WHERE kpi = 'country' "
+                                   "ORDER BY window_start, place LIMIT 10").fetchall()
+    cells = [[cell.strip(" ") for cell in line.split("|")] for line in countries]
+    assert [(c[2], c[5]) for c in cells] == [(str(name or "NULL").strip(" "), str(place)) for name, place in first]
+
+
+def test_complete_results_remove_their_own_older_epochs_only(spark, sf0001):
+    root = _fresh()
+    log = _stage(spark, sf0001, f"{root}/log", 5)
+    older = f"{root}/out/_epoch=-1"
+    log.limit(1).write.parquet(older)
+    events = ev.decode_messages(read_message_stream(spark, f"{root}/log", max_files_per_trigger=1))
+    query = start_table_stream(events.groupBy("branch").count(), "branches", f"{root}/out", f"{root}/ckpt", "complete",
+                               {"availableNow": True}, kept=2)
+    wait_for_queries(spark, [query], bounded=True)
+    assert sorted(os.listdir(f"{root}/out")) == ["_epoch=-1", "_epoch=3", "_epoch=4"]
+    got = read_stream_table(spark, f"{root}/out", "complete")
+    assert_same_rows(spark_rows(got), spark_rows(ev.decode_messages(log).groupBy("branch").count()))
+    os.remove(f"{root}/out/_epoch=4/_SUCCESS")  # a result that is still being written is not read
+    assert read_stream_table(spark, f"{root}/out", "complete").agg(F.sum("count")).first()[0] < log.count()
+
+
 def test_restart_counts_every_message_once(spark, sf0001):
     root = _fresh()
     source = f"{root}/log"

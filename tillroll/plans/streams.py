@@ -8,9 +8,10 @@ processing-time trigger instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.context import fresh_dir
-from tillroll.plans.messages import DECODED_CTE, WINDOW_KPIS_SQL
+from tillroll.plans.messages import DECODED_CTE, WINDOW_KPIS_SQL, WINDOW_SALES_BY_CATEGORY_SQL, WINDOW_SALES_BY_COUNTRY_SQL
 from tillroll.streaming import archive, kpis
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -29,6 +30,18 @@ def live_kpis(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     return tables["window_kpis"].orderBy("window_start")
 
 
+def live_kpi_board(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The three KPI tables shown on the console at each trigger; returns the final country and
+    category tables, each row with its place by revenue in its window."""
+    root = root or fresh_dir(spark, "live_kpi_board")
+    tables = kpis.run_live_kpis(spark, _source(data_dir), f"{root}/tables", f"{root}/checkpoints",
+                                "complete", AVAILABLE_NOW, console=True)
+    country, category = (
+        tables[f"window_sales_by_{kpi}"].select(F.lit(kpi).alias("kpi"), "window_start", "place", F.col(kpi).alias("name"),
+                                                "transactions", "revenue") for kpi in ("country", "category"))
+    return country.unionByName(category).orderBy("kpi", "window_start", "place")
+
+
 def event_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive every decoded message by event date, run twice to show a restart adds nothing."""
     root = root or fresh_dir(spark, "event_archive")
@@ -53,6 +66,15 @@ def dedup_redelivered_events(spark: SparkSession, data_dir: str, root: str | Non
 
 LIVE_KPIS_SQL = WINDOW_KPIS_SQL
 
+LIVE_KPI_BOARD_SQL = f"""
+SELECT kpi, window_start, CAST(row_number() OVER (
+         PARTITION BY kpi, window_start ORDER BY revenue DESC NULLS LAST, name NULLS LAST) AS INTEGER) AS place,
+       name, transactions, revenue
+FROM (SELECT 'country' AS kpi, window_start, country AS name, transactions, revenue FROM ({WINDOW_SALES_BY_COUNTRY_SQL})
+      UNION ALL
+      SELECT 'category', window_start, category, transactions, revenue FROM ({WINDOW_SALES_BY_CATEGORY_SQL}))
+ORDER BY kpi, window_start, place"""
+
 EVENT_ARCHIVE_SQL = "WITH " + DECODED_CTE + """
 SELECT msg_partition, msg_offset, transaction_id, customer_id, country, branch, product, category, units,
        unit_price, line_total, channel, payment_method, ingest_ts, event_ts,

@@ -56,7 +56,25 @@ def read_merged(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Da
     return reader.load(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``, in any file system that Spark can read."""
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, in any store that Spark can read, and the path in its terms."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def complete_parts(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers n of the folders ``{path}/{column}=<n>`` whose write has ended."""
+    files, pattern = _file_system(spark, f"{path}/{column}=*/_SUCCESS")
+    return [int(found.getPath().getParent().getName().partition("=")[2]) for found in files.globStatus(pattern)]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    files, hadoop_path = _file_system(spark, path)
+    files.delete(hadoop_path, True)

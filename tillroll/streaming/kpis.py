@@ -1,4 +1,4 @@
-"""Live sliding-window KPIs from the message log.
+"""Live sliding-window KPIs from the message log, as tables and on the console.
 
 One decoded stream feeds three named queries (overall, by country, by
 category).  Each query keeps its own checkpoint, so a restart resumes from
@@ -11,7 +11,11 @@ output let the 20 s watermark drop late events and evict closed windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import threading
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import events as ev
@@ -24,6 +28,27 @@ KPI_KEYS = {
     "window_sales_by_category": ["window_start", "category"],
 }
 
+# Rows of each table that the console shows at a trigger; the tables themselves are whole.
+SHOWN_ROWS = {"window_kpis": 5, "window_sales_by_country": 10, "window_sales_by_category": 10}
+CONSOLE = threading.Lock()  # the queries run side by side; their tables are shown one after another
+
+
+def with_places(name: str) -> Callable[[DataFrame], DataFrame] | None:
+    """Adds the ``place`` of each row of the KPI table ``name`` by revenue in its window; None for one row per window."""
+    keys = KPI_KEYS[name][1:]
+    by_revenue = Window.partitionBy("window_start").orderBy(F.col("revenue").desc_nulls_last(), *(F.col(k).asc_nulls_last() for k in keys))
+    return (lambda table: table.withColumn("place", F.row_number().over(by_revenue))) if keys else None
+
+
+def on_console(name: str) -> Callable[[DataFrame], None]:
+    """Shows the first rows of the KPI table ``name`` by window and place, values untruncated."""
+    def show(table: DataFrame) -> None:
+        with CONSOLE:
+            print(f"== {name}")
+            table.orderBy("window_start", *(["place"] if "place" in table.columns else [])).show(SHOWN_ROWS[name], truncate=False)
+
+    return show
+
 
 def kpi_frames(events: DataFrame, watermark: str = ev.WATERMARK) -> dict[str, DataFrame]:
     """The three KPI tables over decoded events, with the event-time watermark."""
@@ -45,13 +70,19 @@ def start_live_kpis(
     names: tuple[str, ...] = tuple(KPI_KEYS),
     source_format: str = "parquet",
     max_files_per_trigger: int | None = None,
+    console: bool = False,
     **source_options: str,
 ) -> list[StreamingQuery]:
-    """Start the KPI queries over the message log at ``source``."""
+    """Start the KPI queries over the message log at ``source``.
+
+    In complete mode countries and categories get their place in each window,
+    and with ``console`` each trigger shows the first rows of every table.
+    """
     messages = read_message_stream(spark, source, source_format, max_files_per_trigger, **source_options)
     frames = kpi_frames(ev.decode_messages(messages))
     spark.streams.resetTerminated()
-    return [start_table_stream(frames[n], n, f"{out_root}/{n}", f"{checkpoint_root}/{n}", mode, trigger)
+    return [start_table_stream(frames[n], n, f"{out_root}/{n}", f"{checkpoint_root}/{n}", mode, trigger,
+                               with_places(n) if mode == "complete" else None, on_console(n) if console else None)
             for n in names]
 
 

@@ -4,25 +4,41 @@ Each micro-batch is written to a folder named after its epoch with
 ``overwrite``, so a batch replayed after a failure replaces its own earlier
 attempt instead of adding rows twice.
 
-* complete mode: every epoch holds the whole result; readers take the latest.
+* complete mode: every epoch holds the whole result; readers take the latest
+  complete one, and a running query removes its own older epochs.
 * append mode: epochs hold disjoint final rows; readers take all of them.
 * update mode: epochs hold changed rows; readers keep the latest row per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sources.tables import complete_parts, remove_folder
+
 EPOCH = "_epoch"
+KEPT_EPOCHS = 10  # complete results that stay for readers who started on them
+
 
+def _writer(path: str, mode: str, arrange: Callable[[DataFrame], DataFrame] | None,
+            show: Callable[[DataFrame], None] | None, kept: int):
+    """Writes each batch to its epoch's folder; in complete mode also removes what this run wrote ``kept`` epochs ago."""
+    written = []
 
-def _writer(path: str):
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch}")
+        spark, folder = batch.sparkSession, f"{path}/{EPOCH}={epoch}"
+        table = arrange(batch) if arrange else batch
+        table.write.mode("overwrite").parquet(folder)
+        if show:
+            show(spark.read.schema(table.schema).parquet(folder))
+        written.append(folder)
+        if mode == "complete" and len(written) > kept:
+            remove_folder(spark, written.pop(0))
+
     return write
 
 
@@ -33,25 +49,30 @@ def start_table_stream(
     checkpoint: str,
     mode: str = "complete",
     trigger: dict | None = None,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
+    show: Callable[[DataFrame], None] | None = None,
+    kept: int = KEPT_EPOCHS,
 ) -> StreamingQuery:
     """Start the named query ``name`` writing ``df`` to the table folder ``path``.
 
     ``trigger`` defaults to a 10 s processing-time trigger; pass
     ``{"availableNow": True}`` to process what is available and stop.
+    ``arrange`` changes each batch before it is written, and ``show`` gets
+    each batch as written.
     """
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_writer(path)))
+              .foreachBatch(_writer(path, mode, arrange, show, kept)))
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
     return writer.start()
 
 
 def read_stream_table(spark: SparkSession, path: str, mode: str, keys: Sequence[str] = ()) -> DataFrame:
     """The current content of a table written by :func:`start_table_stream`."""
-    stored = spark.read.parquet(path)
     if mode == "complete":
-        latest = stored.agg(F.max(EPOCH)).scalar()
-        return stored.filter(F.col(EPOCH) == latest).drop(EPOCH)
+        latest = max(complete_parts(spark, path, EPOCH), default=0)
+        return spark.read.parquet(f"{path}/{EPOCH}={latest}")
+    stored = spark.read.parquet(path)
     if mode == "update":
         newest = Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc())
         return (stored.withColumn("_newest", F.row_number().over(newest))
