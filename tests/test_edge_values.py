@@ -1,8 +1,10 @@
 """Values that once stopped a job or changed a result, made up for these tests."""
 
 from tillroll.functions.money import line_total
-from tillroll.functions.parsing import parse_price_text, parse_units_text
-from tillroll.operators.events import decode_messages, quarantine
+from tillroll.functions.parsing import parse_event_time, parse_price_text, parse_units_text
+from tillroll.operators.events import decode_messages, quarantine, window_approx_customers
+from tillroll.operators.quality import column_profile
+from tillroll.schemas import RAW_LINE_SCHEMA
 from tillroll.sources.csv_files import export_single_csv, read_csv
 from tillroll.sources.messages import MESSAGE_SCHEMA, read_message_stream
 from tillroll.streaming.sinks import wait_for_queries
@@ -75,3 +77,30 @@ def test_each_message_feeds_the_kpis_or_is_set_aside(spark):
         assert (text, *found) == (text, fits, units, price)
         assert aside.get(i) == (None if fits else "not_json" if text else "empty"), text
     assert decoded[len(rows)].event_ts is None and aside[len(rows)] == "null"
+
+
+def test_event_times_follow_the_pattern(spark):
+    texts = {"2024-11-04T10:15:02Z": 0, "2024-11-04 10:15:02": 0, "2024-11-04T10:15:02.5+01:00": -3600, "2024-11-04T10:15:02.123456": 0,
+             "2024-11-04T10:15:02z": None, "+12024-11-04T10:15:02Z": None, "12024-11-04T10:15:02Z": None, "2024-11-04T10:15:02Z ": None,
+             "2024-13-04T10:15:02Z": None, "2024-11-04T10:15:02.1234567Z": None, "2024-11-04T10:15Z": None, "": None, None: None}
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    times = [r[0] for r in frame.select(parse_event_time(frame.t).cast("long")).collect()]
+    assert times == [None if shift is None else 1730715302 + shift for shift in texts.values()]
+
+
+def test_profile_of_no_lines_has_every_column(spark):
+    rows = column_profile(spark.createDataFrame([], RAW_LINE_SCHEMA)).collect()
+    assert [tuple(r) for r in rows] == [(c, 0, 0, 0, 0, None) for c in RAW_LINE_SCHEMA.fieldNames()]
+
+
+def test_approximate_customers_per_window(spark, sf001):
+    events = decode_messages(spark.read.parquet(f"{sf001}/pos_messages.parquet")).where("event_ts IS NOT NULL").persist()
+    exact = {r[0]: (r[1], r[2]) for r in events.selectExpr("window(event_ts, '30 seconds', '10 seconds').start AS w", "customer_id")
+             .groupBy("w").agg({"*": "count", "customer_id": "count"}).collect()}
+    distinct = {r[0]: r[1] for r in events.selectExpr("window(event_ts, '30 seconds', '10 seconds').start AS w", "customer_id")
+                .distinct().where("customer_id IS NOT NULL").groupBy("w").count().collect()}
+    rows = window_approx_customers(events).collect()
+    events.unpersist()
+    errors = [abs(r.approx_customers - distinct.get(r.window_start, 0)) / max(1, distinct.get(r.window_start, 0)) for r in rows]
+    assert len(rows) == len(exact) and all(r.exact_events in exact[r.window_start] for r in rows)
+    assert max(errors) <= 0.15 and sorted(errors)[int(len(errors) * 0.95)] <= 0.05

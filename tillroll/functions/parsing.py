@@ -49,22 +49,19 @@ def parse_price_text(col: Column) -> Column:
 # Event time: date, 'T' or one space, HH:mm:ss, optional 1-6 digit fraction and
 # an optional zone 'Z' or +HH:mm / -HH:mm.  No zone means UTC.
 EVENT_TIME_PATTERN = (
-    r"^(?<date>\d{4}-\d{2}-\d{2})[T ](?<time>\d{2}:\d{2}:\d{2})(?<frac>\.\d{1,6})?"
-    r"(?<zone>Z|[+-]\d{2}:\d{2})?\z"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?\z"
 )
-# After the first rewrite: a zone-less text ends with the time or fraction.
-_NO_ZONE_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)$"
+_NO_ZONE_PATTERN = r"^(.{19}(?:\.\d{1,6})?)$"
 _EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def parse_event_time(col: Column) -> Column:
     """ISO-8601 event-time text to TIMESTAMP (an instant), or NULL.
 
-    Accepted text is rewritten to ``yyyy-MM-ddTHH:mm:ss[.f]zone`` with 'Z'
-    added when no zone is given, then parsed with one strict format; any
-    other text fails the parse.  ``col`` is referenced once, so the
-    expression stays cheap when Spark inlines it into pushed-down filters.
+    Text that fits the pattern is rewritten to ``yyyy-MM-ddTHH:mm:ss[.f]zone``,
+    with 'Z' added when no zone is given, then parsed with one strict format;
+    any other text becomes empty and fails the parse.  ``col`` is referenced
+    once, so the expression stays cheap when Spark inlines it into pushed-down filters.
     """
-    normal = F.regexp_replace(col, EVENT_TIME_PATTERN, "${date}T${time}${frac}${zone}")
-    zoned = F.regexp_replace(normal, _NO_ZONE_PATTERN, "$1Z")
-    return F.try_to_timestamp(zoned, F.lit(_EVENT_TIME_FORMAT))
+    fitting = F.translate(F.regexp_extract(col, EVENT_TIME_PATTERN, 0), " ", "T")
+    return F.try_to_timestamp(F.regexp_replace(fitting, _NO_ZONE_PATTERN, "$1Z"), F.lit(_EVENT_TIME_FORMAT))

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.context import checkpoint_root
+
 PAIR_SCHEMA = "product_a string, product_b string, customers long"
 CUSTOMERS_PER_BLOCK = 2048
 
@@ -75,13 +77,28 @@ def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield counter.pairs()
 
 
-def product_pair_customers(silver: DataFrame, k: int = 100) -> DataFrame:
-    """The k product pairs (product_a < product_b) bought by the most distinct customers."""
+def shared_customers(baskets: DataFrame) -> DataFrame:
+    """Distinct customers for each pair of products (product_a < product_b) over distinct (customer_id, product) rows."""
+    sorted_baskets = baskets.repartition("customer_id").sortWithinPartitions("customer_id")
+    return (sorted_baskets.mapInPandas(_count_pairs, PAIR_SCHEMA)
+            .groupBy("product_a", "product_b").agg(F.sum("customers").alias("customers")))
+
+
+def product_pair_customers(silver: DataFrame, k: int = 100, probe: int = 40) -> DataFrame:
+    """The k product pairs (product_a < product_b) bought by the most distinct customers.
+
+    A pair has at most as many customers as either product.  The pairs among
+    the ``probe`` most bought products give a bound that k pairs reach; products
+    with fewer customers can't be in the result and are not paired.
+    """
+    checkpoint_root(silver.sparkSession)
     baskets = (silver.filter(F.col("customer_id").isNotNull() & F.col("product").isNotNull())
-               .select("customer_id", "product").distinct()
-               .repartition("customer_id")
-               .sortWithinPartitions("customer_id"))
-    partial = baskets.mapInPandas(_count_pairs, PAIR_SCHEMA)
-    return (partial.groupBy("product_a", "product_b").agg(F.sum("customers").alias("customers"))
+               .select("customer_id", "product").distinct().checkpoint())
+    buyers = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
+    most_bought = buyers.orderBy(F.desc("buyers"), "product").limit(probe).select("product")
+    best = shared_customers(baskets.join(most_bought, "product", "left_semi")).orderBy(F.desc("customers")).limit(k)
+    reached, bound = best.agg(F.count(F.lit(1)), F.min("customers")).first()
+    wanted = buyers.where(F.col("buyers") >= (bound if reached == k else 1)).select("product")
+    return (shared_customers(baskets.join(wanted, "product", "left_semi"))
             .orderBy(F.col("customers").desc(), "product_a", "product_b")
             .limit(k))

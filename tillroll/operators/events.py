@@ -92,26 +92,52 @@ def _revenue() -> Column:
     return F.sum("line_total").cast("double").alias("revenue")
 
 
+PANE_SUMS = ("transactions", "_revenue", "_totals", "units_sold")
+
+
+def _summed(events: DataFrame, window: Column, *keys: str) -> DataFrame:
+    """Sums per window ``w`` and keys."""
+    return events.groupBy(window.alias("w"), *keys).agg(
+        F.count("transaction_id").alias("transactions"), F.sum("line_total").alias("_revenue"),
+        F.count("line_total").alias("_totals"), F.sum(F.col("units").cast("bigint")).alias("units_sold"))
+
+
+def pane_sums(events: DataFrame, *keys: str, pane: str = SLIDE) -> DataFrame:
+    """Sums per tumbling pane and keys; sliding windows add up panes, so each event is aggregated once."""
+    return _summed(events, F.window("event_ts", pane), *keys).select(F.col("w.start").alias("pane"), *keys, *PANE_SUMS)
+
+
+def panes_to_windows(panes: DataFrame, *keys: str, size: str = WINDOW, slide: str = SLIDE) -> DataFrame:
+    """Sums per sliding window ``w`` and keys from panes of one slide each; ``size`` must be a multiple of ``slide``."""
+    return panes.groupBy(F.window("pane", size, slide).alias("w"), *keys).agg(*(F.sum(c).alias(c) for c in PANE_SUMS))
+
+
+def _sliding(events: DataFrame, size: str, slide: str, *keys: str) -> DataFrame:
+    if events.isStreaming:  # windows must close by themselves, which takes one aggregation
+        return _summed(events, F.window("event_ts", size, slide), *keys)
+    return panes_to_windows(pane_sums(events, *keys, pane=slide), *keys, size=size, slide=slide)
+
+
+def kpi_columns(sums: DataFrame) -> DataFrame:
+    """Overall KPIs from sums per window."""
+    return sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       "transactions", F.col("_revenue").cast("double").alias("revenue"),
+                       mean_to_cents(F.col("_revenue").cast("decimal(28,2)"), F.col("_totals")).alias("avg_ticket"), "units_sold")
+
+
+def sales_columns(sums: DataFrame, key: str) -> DataFrame:
+    """Transactions and revenue from sums per window and ``key``."""
+    return sums.select(F.col("w.start").alias("window_start"), key, "transactions", F.col("_revenue").cast("double").alias("revenue"))
+
+
 def window_kpis(events: DataFrame, size: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Overall KPIs per sliding event-time window."""
-    w = F.window("event_ts", size, slide)
-    return (events.groupBy(w.alias("w"))
-            .agg(F.count("transaction_id").alias("transactions"),
-                 F.sum("line_total").alias("_revenue"),
-                 F.count("line_total").alias("_totals"),
-                 F.sum(F.col("units").cast("bigint")).alias("units_sold"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "transactions", F.col("_revenue").cast("double").alias("revenue"),
-                    mean_to_cents(F.col("_revenue"), F.col("_totals")).alias("avg_ticket"),
-                    "units_sold"))
+    return kpi_columns(_sliding(events, size, slide))
 
 
 def window_sales_by(events: DataFrame, key: str, size: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Transactions and revenue per sliding window and one dimension."""
-    w = F.window("event_ts", size, slide)
-    return (events.groupBy(w.alias("w"), key)
-            .agg(F.count("transaction_id").alias("transactions"), _revenue())
-            .select(F.col("w.start").alias("window_start"), key, "transactions", "revenue"))
+    return sales_columns(_sliding(events, size, slide, key), key)
 
 
 def top_per_window(by_dimension: DataFrame, key: str = "category") -> DataFrame:

@@ -135,11 +135,13 @@ def country_category_rollup(silver: DataFrame) -> DataFrame:
     ``rollup`` expands each row into its three grouping levels before the
     partial aggregation; ``grouping_id`` tells a subtotal from a NULL value.
     """
-    return (silver.rollup("country", "category")
-            .agg(M.transactions(), M.revenue_sum(), F.grouping_id().alias("_gid"))
-            .select("country", "category",
-                    F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).alias("level"),
-                    "transactions", M.revenue())
+    rolled = silver.rollup("country", "category").agg(M.transactions(), M.revenue_sum(), F.grouping_id().alias("_gid"))
+    level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
+    levels = rolled.select("country", "category", level.alias("level"), "transactions", M.revenue())
+    # without sales there is nothing to roll up; an empty total keeps the grand total's row
+    nothing = silver.sparkSession.createDataFrame([(None, None, 2, 0, None)], levels.schema)
+    return (levels.unionByName(nothing).groupBy("country", "category", "level")
+            .agg(F.max("transactions").alias("transactions"), F.max("revenue").alias("revenue"))
             .orderBy("level", F.col("country").asc_nulls_last(), F.col("category").asc_nulls_last()))
 
 

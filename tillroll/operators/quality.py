@@ -55,6 +55,8 @@ def column_profile(raw: DataFrame, id_columns: tuple[str, ...] = ("transaction_i
     as_text = raw.select([F.col(c).cast("string").alias(c) for c in columns])
     pairs = as_text.unpivot([], columns, "column_name", "value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # every column has a row, also without lines
+    per_value = per_value.unionByName(raw.sparkSession.createDataFrame([(c, None, 0) for c in columns], per_value.schema))
     profile = per_value.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),

@@ -265,3 +265,44 @@ SELECT payment_method, count(transaction_id) AS transactions, CAST(sum(line_tota
        {mean_cents("sum(line_total)", "count(*)")} AS avg_ticket
 FROM silver GROUP BY payment_method
 ORDER BY sum(line_total) DESC, payment_method ASC NULLS LAST"""
+
+PAYMENT_MIX_BY_COUNTRY_SQL = "WITH " + SILVER_CTE + """,
+named AS (
+  SELECT country, line_total, CASE payment_method
+    WHEN 'Contado' THEN 1 WHEN 'Tarjeta de Débito' THEN 2 WHEN 'Tarjeta de Crédito' THEN 3
+    WHEN 'Billetera Digital' THEN 4 WHEN 'Vale de Despensa' THEN 5 ELSE 6 END AS kind FROM silver
+)
+SELECT country, """ + ", ".join(
+    f"CAST(coalesce(sum(line_total) FILTER (kind = {i}), 0) AS DOUBLE) AS {name}_revenue"
+    for i, name in enumerate(["cash", "debit", "credit", "wallet", "voucher", "other"], 1)) + """
+FROM named GROUP BY country ORDER BY country NULLS LAST"""
+
+COUNTRY_CATEGORY_ROLLUP_SQL = "WITH " + SILVER_CTE + """
+SELECT country, category, 0 AS level, count(transaction_id) AS transactions, CAST(sum(line_total) AS DOUBLE) AS revenue
+FROM silver GROUP BY country, category
+UNION ALL SELECT country, NULL, 1, count(transaction_id), CAST(sum(line_total) AS DOUBLE) FROM silver GROUP BY country
+UNION ALL SELECT NULL, NULL, 2, count(transaction_id), CAST(sum(line_total) AS DOUBLE) FROM silver
+ORDER BY level, country NULLS LAST, category NULLS LAST"""
+
+CATEGORY_PRODUCT_SHARE_SQL = "WITH " + SILVER_CTE + """,
+g AS (SELECT category, product, sum(line_total) AS revenue FROM silver GROUP BY ALL)
+SELECT category, product, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY category) AS DOUBLE) AS share_of_category,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product NULLS LAST) AS INTEGER) AS rank_in_category
+FROM g"""
+
+TOP_PRODUCTS_PER_COUNTRY_SQL = "WITH " + SILVER_CTE + """,
+g AS (SELECT country, product, sum(line_total) AS revenue, CAST(sum(units) AS BIGINT) AS units_sold FROM silver GROUP BY ALL)
+SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY revenue DESC, product NULLS LAST) AS INTEGER) AS rank,
+       product, CAST(revenue AS DOUBLE) AS revenue, units_sold
+FROM g QUALIFY rank <= 3"""
+
+LATE_ARRIVALS_BY_QUARTER_SQL = "WITH " + SILVER_CTE + """,
+arrived AS (
+  SELECT *, CAST(split_part(source_file, '/', 2) AS DATE) AS arrival,
+         date_trunc('quarter', purchase_date) + INTERVAL 3 MONTH AS next_quarter FROM silver
+)
+SELECT year, quarter, count(*) AS lines, count(*) FILTER (arrival >= next_quarter) AS late_lines,
+       CAST(coalesce(sum(line_total) FILTER (arrival >= next_quarter), 0) AS DOUBLE) AS late_revenue,
+       CAST(max(date_diff('day', purchase_date, arrival)) AS INTEGER) AS max_lag_days
+FROM arrived GROUP BY year, quarter ORDER BY year, quarter"""

@@ -5,7 +5,7 @@ category).  Each query keeps its own checkpoint, so a restart resumes from
 its saved offsets and state: nothing is skipped or counted twice.
 
 Complete output (the default) re-emits every window and never drops late
-events, so its state grows with the number of windows; append and update
+events, so its state grows with the time covered; append and update
 output let the 20 s watermark drop late events and evict closed windows.
 """
 
@@ -33,11 +33,18 @@ SHOWN_ROWS = {"window_kpis": 5, "window_sales_by_country": 10, "window_sales_by_
 CONSOLE = threading.Lock()  # the queries run side by side; their tables are shown one after another
 
 
-def with_places(name: str) -> Callable[[DataFrame], DataFrame] | None:
-    """Adds the ``place`` of each row of the KPI table ``name`` by revenue in its window; None for one row per window."""
+def windows_in_order(name: str) -> Callable[[DataFrame], DataFrame]:
+    """Turns the panes of the KPI table ``name`` into its windows; countries and categories get their place by revenue in each."""
     keys = KPI_KEYS[name][1:]
     by_revenue = Window.partitionBy("window_start").orderBy(F.col("revenue").desc_nulls_last(), *(F.col(k).asc_nulls_last() for k in keys))
-    return (lambda table: table.withColumn("place", F.row_number().over(by_revenue))) if keys else None
+
+    def arrange(panes: DataFrame) -> DataFrame:
+        windows = ev.panes_to_windows(panes, *keys)
+        if not keys:
+            return ev.kpi_columns(windows)
+        return ev.sales_columns(windows, *keys).withColumn("place", F.row_number().over(by_revenue))
+
+    return arrange
 
 
 def on_console(name: str) -> Callable[[DataFrame], None]:
@@ -51,7 +58,7 @@ def on_console(name: str) -> Callable[[DataFrame], None]:
 
 
 def kpi_frames(events: DataFrame, watermark: str = ev.WATERMARK) -> dict[str, DataFrame]:
-    """The three KPI tables over decoded events, with the event-time watermark."""
+    """The three KPI tables over decoded events, with the event-time watermark, for append and update output."""
     timed = events.withWatermark("event_ts", watermark)
     return {
         "window_kpis": ev.window_kpis(timed),
@@ -75,14 +82,16 @@ def start_live_kpis(
 ) -> list[StreamingQuery]:
     """Start the KPI queries over the message log at ``source``.
 
-    In complete mode countries and categories get their place in each window,
-    and with ``console`` each trigger shows the first rows of every table.
+    Complete mode keeps sums per pane as its state and makes windows of them at
+    each trigger, so an event changes one row, not one for each window it is
+    in.  With ``console`` each trigger then shows the first rows of every table.
     """
     messages = read_message_stream(spark, source, source_format, max_files_per_trigger, **source_options)
-    frames = kpi_frames(ev.decode_messages(messages))
+    events, complete = ev.decode_messages(messages), mode == "complete"
+    frames = {n: ev.pane_sums(events, *KPI_KEYS[n][1:]) for n in names} if complete else kpi_frames(events)
     spark.streams.resetTerminated()
     return [start_table_stream(frames[n], n, f"{out_root}/{n}", f"{checkpoint_root}/{n}", mode, trigger,
-                               with_places(n) if mode == "complete" else None, on_console(n) if console else None)
+                               windows_in_order(n) if complete else None, on_console(n) if console else None)
             for n in names]
 
 
