@@ -81,7 +81,7 @@ def train_language_filters(
         return LanguageFilters([], np.zeros(1 << SLOT_BITS, np.uint64))
     quota = sample_rows / len(languages)
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, quota / sizes[lang]))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).coalesce(8)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     number = {lang: i for i, lang in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +103,8 @@ def train_language_filters(
                     [pa.array(np.full(len(value), i, np.int32)), pa.array(value.astype(np.int64)), pa.array(n),
                      pa.array(list(slots), pa.list_(pa.int32()))], ["lang", "gram", "n", "slots"])
 
-    counted = (sample.mapInArrow(count, "lang int, gram long, n long, slots array<int>")
+    # all tasks scan the table; only the sample, whose size is bounded, is dealt to few, which count common n-grams together
+    counted = (sample.repartition(8).mapInArrow(count, "lang int, gram long, n long, slots array<int>")
                .groupBy("lang", "gram", "slots").agg(F.sum("n").alias("n")))
     total = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     rated = counted.join(F.broadcast(total), "lang").withColumn("rate", F.col("n") / F.col("total"))
