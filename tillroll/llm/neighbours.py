@@ -17,13 +17,18 @@ BLOCK_CENTRES = 256
 LISTS = "id long, ids array<long>, scores array<float>"
 
 
-def coded(vectors: np.ndarray, longest: float, lift: bool) -> np.ndarray:
+OUTLIER = 64.0  # lengths beyond this many times the usual one are coded as this
+
+
+def coded(vectors: np.ndarray, usual: float, lift: bool) -> np.ndarray:
     """Vectors as half-precision codes with one more component.
 
-    Lifted by it, all vectors of the graph have the same length, so that the
-    largest inner products are also the smallest distances.
+    Lifted by it, vectors up to the ``usual`` length have the same length in the
+    graph, so that the largest inner products are also the smallest distances.
+    Longer ones keep their direction and are not lifted; queries only need theirs.
     """
-    scaled = vectors / longest
+    norm = np.sqrt(np.square(vectors / np.abs(vectors).max(axis=1, keepdims=True)).sum(axis=1)) * np.abs(vectors).max(axis=1)
+    scaled = vectors / norm[:, None] * (np.minimum(norm / usual, OUTLIER) if lift else np.ones(len(vectors)))[:, None]
     extra = np.sqrt(np.maximum(0, 1 - (scaled * scaled).sum(axis=1))) if lift else np.zeros(len(scaled))
     return np.column_stack([scaled, extra]).astype(np.float16)
 
@@ -168,24 +173,32 @@ def sampled_links(graph: DataFrame, members: int, turn: int) -> DataFrame:
 
 def neighbour_graph(
     points: DataFrame, count: int, width: int, neighbours: int = 40, members: int = 40, settled: float = 0.01,
-    tables: int = 8, leaf_rows: int = 4096, found_per_turn: int = 8, seed: int = 3,
+    tables: int = 8, leaf_rows: int = 512, found_per_turn: int = 8, seed: int = 3,
 ) -> DataFrame:
     """The graph of every point's nearest neighbours (``id``, ``ids``, ``scores``), improved by NN-descent.
 
     In each turn the neighbours of a node meet there, so that every point is
-    compared with neighbours of its neighbours, and keeps the best.  Turns
-    follow until one renews at most the share ``settled`` of all entries.
+    compared with neighbours of its neighbours, and keeps the best.  Only nodes
+    with a link that the last turn made hold a meeting.  Turns follow until one
+    betters at most the share ``settled`` of all entries; an entry that merely
+    takes the place of one with the same score betters nothing.
     """
     graph = stored(keep_best(start_leaves(points, count, width, tables, leaf_rows, neighbours // 2, seed), neighbours), "graph")
-    for turn in itertools.count():
-        rows = sampled_links(graph, members, turn).join(points, "id").withColumns({"asks": F.lit(True), "offers": F.lit(True)})
+    links = sampled_links(graph, members, 0)
+    for turn in itertools.count(1):
+        rows = links.join(points, "id").withColumns({"asks": F.lit(True), "offers": F.lit(True)})
         better = stored(keep_best(graph.union(meet(rows, found_per_turn)), neighbours), "graph")
-        renewed = F.size(F.array_except("ids", "before"))
-        entries, new = (better.join(graph.select("id", F.col("ids").alias("before")), "id")
-                        .agg(F.sum(F.size("ids")), F.sum(renewed)).first())
+        last = F.when(F.size("before.ids") == neighbours, F.element_at("before.scores", -1)).otherwise(float("-inf"))
+        entered = F.filter(F.arrays_zip("ids", "scores"), lambda x: (x["scores"] > last) & ~F.array_contains("before.ids", x["ids"]))
+        compared = better.join(graph.select("id", F.struct("ids", "scores").alias("before")), "id").select(
+            "id", F.size("ids").alias("entries"), entered["ids"].alias("new"))
+        entries, new = compared.agg(F.sum("entries"), F.sum(F.size("new"))).first()
         graph = better
         if (new or 0) <= settled * (entries or 0):
             return graph
+        fresh = compared.select("id", F.explode("new").alias("other"))
+        active = fresh.select("id").union(fresh.select("other")).distinct()
+        links = sampled_links(graph, members, turn).join(active.withColumnRenamed("id", "centre"), "centre", "left_semi")
 
 
 def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, width: int = 96,
@@ -201,7 +214,7 @@ def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, width:
     both = links.union(links.select("ids", "id", "scores")).select("id", F.array("ids").alias("ids"), F.array("scores").alias("scores"))
     linked = stored(keep_best(both, offered), "search-graph")
     # the graph's own scores are for lifted vectors, so a query first asks at its node and at that node's neighbours
-    asked = graph.join(queries.select("id"), "id", "left_semi").select("id", F.array_append("ids", F.col("id")).alias("ids"))
+    asked = queries.select("id").join(graph, "id", "left").select("id", F.array_append(F.coalesce("ids", F.array()), F.col("id")).alias("ids"))
     fresh, pool = stored(asked, "fresh"), None
     while not fresh.isEmpty():
         centres = links_of(fresh).select(F.col("id")).distinct()
@@ -213,7 +226,7 @@ def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, width:
         pool = stored(keep_best(met if pool is None else pool.union(met), width), "pool")
         unasked = pool.join(asked.withColumnRenamed("ids", "asked"), "id").select("id", F.array_except("ids", "asked").alias("ids"))
         fresh = stored(unasked.where(F.size("ids") > 0), "fresh")
-        asked = pool.select("id", "ids")
+        asked = asked.join(pool.select("id", F.col("ids").alias("best")), "id").select("id", F.array_union("ids", "best").alias("ids"))
     return pool
 
 
@@ -223,12 +236,14 @@ def nearest_neighbours(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     k: int = 20,
+    leaf_rows: int = 512,
 ) -> DataFrame:
     """The ``k`` rows of largest inner product for every row whose id satisfies ``is_query``.
 
     Candidates are all rows but the query's own.  They are found by greedy
     search in an NN-descent graph and ranked by their inner product in double
-    precision, ties by smaller id.  Equal vectors are one node of the graph.
+    precision, ties by smaller id.  Equal vectors are one node of the graph,
+    which starts from leaves of about ``leaf_rows`` nodes.
 
     Returns ``query_id``, ``rank`` (from 1), the neighbour's ``id_col`` and
     ``score``; fewer than ``k`` rows only where there are fewer candidates.
@@ -237,7 +252,7 @@ def nearest_neighbours(
     usable = stored(usable_vectors(df, id_col, vector_col).withColumn("id", F.col("id").cast("long")), "vectors")
     distinct = stored(usable.groupBy("vector").agg(F.min("id").alias("point")), "points")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    count, longest, width = distinct.agg(F.count("*"), F.max(norm), F.max(F.size("vector"))).first()
+    count, usual, width = distinct.agg(F.count("*"), F.percentile_approx(norm, 0.99), F.max(F.size("vector"))).first()
     kinds = "query_id long, rank int, " + f"`{id_col}` long, score double"
     if not count:
         return df.sparkSession.createDataFrame([], kinds)
@@ -246,7 +261,7 @@ def nearest_neighbours(
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
-                    codes = coded(matrix(batch.column(1)), longest, lift)
+                    codes = coded(matrix(batch.column(1)), usual, lift)
                     yield pa.RecordBatch.from_arrays([batch.column(0), as_binary(codes)], ["id", "code"])
         return encode
 
@@ -255,7 +270,7 @@ def nearest_neighbours(
     points = stored(distinct.select(F.col("point").alias("id"), "vector").mapInArrow(code(True), "id long, code binary"), "codes")
     queries = stored(distinct.join(asking.select("point").distinct(), "point").select(F.col("point").alias("id"), "vector")
                      .mapInArrow(code(False), "id long, code binary"), "queries")
-    graph = neighbour_graph(points, count, width + 1)
+    graph = neighbour_graph(points, count, width + 1, leaf_rows=leaf_rows)
     pool = search_graph(points, graph, queries)
 
     # the smallest ids of equal vectors are enough: others would lose every tie

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Rows of ``id`` and ``vector`` (doubles) that can be compared.
 
-    Left out are null ids, vectors that are null, all zero or hold a null or
-    non-finite component, and those shorter than the table's longest.
+    Left out are null ids and vectors that are null, all zero or hold a null
+    or non-finite component.  The others must all have the same length.
     """
     rows = df.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(
         F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    longest = rows.agg(F.max(F.size("vector"))).first()[0]
-    return rows.where(F.size("vector") == F.lit(longest or 0))
+    shortest, longest = rows.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        raise ValueError(f"vectors of different lengths, from {shortest} to {longest}, cannot be compared")
+    return rows
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, dtype=np.float64) -> np.ndarray:
