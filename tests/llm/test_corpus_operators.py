@@ -203,6 +203,31 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert len(rows) == 100 and found >= 90
 
 
+@pytest.mark.parametrize("longest", [1.0, 1e6])
+def test_joins_of_neighbours_find_what_small_leaves_miss(spark, longest):
+    vectors = np.random.default_rng(6).normal(size=(1200, 8))
+    vectors[7] *= longest
+    rows = nearest_neighbours(vector_rows(spark, vectors[:1000]), lambda i: i % 20 == 0, k=10, leaf_rows=16).collect()
+    found = 0
+    for query in range(0, 1000, 20):
+        score = vectors[:1000] @ vectors[query]
+        best = [i for i in np.lexsort((np.arange(1000), -score)).tolist() if i != query][:10]
+        found += len(set(best) & {r.vec_id for r in rows if r.query_id == query})
+    assert len(rows) == 500 and found >= 450
+
+
+def test_equal_vectors_and_mixed_lengths(spark):
+    schema = "vec_id long, embedding array<double>"
+    equal = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(30)], schema)
+    rows = nearest_neighbours(equal, lambda i: i % 20 == 0, k=3).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in rows) == [
+        (0, 1, 1, 5.0), (0, 2, 2, 5.0), (0, 3, 3, 5.0), (20, 1, 0, 5.0), (20, 2, 1, 5.0), (20, 3, 2, 5.0)]
+    mixed = equal.union(spark.createDataFrame([(99, [1.0, 2.0, 3.0])], schema))
+    for search in (link_near_vectors, lambda df: nearest_neighbours(df, lambda i: i % 20 == 0)):
+        with pytest.raises(ValueError, match="different lengths"):
+            search(mixed)
+
+
 def coded_points(spark, vectors):
     codes = as_binary(vectors.astype(np.float16)).to_pylist()
     return spark.createDataFrame(list(enumerate(codes)), "id long, code binary")
@@ -276,6 +301,17 @@ def test_main_text_leaves_repeated_parts_of_articles_out(spark):
     assert got == {i: f"Story number {i}" for i in range(8)} | {10 + i: "Copied story" for i in range(8)}
 
 
+def test_main_text_keeps_own_texts_on_repeated_paths(spark):
+    page = ("<article><p>Story {0} of the town</p><h2>{1}</h2><p>In short, {0}</p><h2>Share</h2><div class=box><p>Tell your friends</p></div>"
+            "<p class='social-history'>Guilds of {0}</p><section id=related-work><p>Others wrote about {0}</p></section>"
+            "<ul class='related-stories'><li><a href=/x>Read {0} next</a></ul></article>")
+    heads = [f"Own heading {i}" if i < 5 else "Summary" for i in range(60)]
+    frame = spark.createDataFrame([(i, f"http://a.org/{i}", page.format(i, h)) for i, h in enumerate(heads)], "page_id int, url string, html string")
+    got = {r.page_id: r.main_text for r in extract_main_text(frame).collect()}
+    for i, head in enumerate(heads):
+        assert got[i] == f"Story {i} of the town\n\n{head}\n\nIn short, {i}\n\nGuilds of {i}\n\nOthers wrote about {i}"
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
