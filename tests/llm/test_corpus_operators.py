@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from corpus_pipeline import known_languages
-from tillroll.llm import pieces
+from tillroll.llm import pieces, queries
 from tillroll.llm.credentials import find_secrets, label_findings, mask_secrets, train_secret_model
 from tillroll.llm.language import identify_language, train_language_filters
 from tillroll.llm.near_vectors import link_near_vectors, meetings
@@ -25,7 +25,8 @@ from tillroll.llm.webpages import extract_main_text
 
 WORDS = ["river", "stone", "Über", "naïve", "42", "cloud,", "bread", "the", "of", "lamp"]
 # made up: nulls, empty and blank texts, repeated rows, long and spaceless texts
-ODD_TEXTS = [None, "", " \t\n", "one", "one", "  two   spaces\n\n here ", "x" * 30_000, "中文没有空格 é 😀  b", "<|endoftext|> it's"]
+ODD_TEXTS = [None, "", " \t\n", "one", "one", "  two   spaces\n\n here ", "x" * 30_000, "中文没有空格 é 😀  b", "<|endoftext|> it's",
+             "hello  <|endoftext|>  there \n <|endoftext|>", " <|endoftext|> x y"]
 SCHEMA = "doc_id long, text string, lang string, value string"
 
 
@@ -54,7 +55,6 @@ def test_packing_places_every_token_once_within_all_limits(docs, rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     packed = pack_examples(docs, tokenizer_file("byte_bpe_50k.json"), prompt_col="value", max_tokens=64, max_segments=3,
                            max_loss_tokens=50).toPandas()
     prompt = tokenizer.encode("clash").ids
@@ -69,6 +69,23 @@ def test_packing_places_every_token_once_within_all_limits(docs, rows):
         assert (pieces.offset == pieces.length.cumsum() - pieces.length).all()
 
 
+def test_many_short_documents_fill_their_sequences(spark, tmp_path):
+    (spark.range(6000).selectExpr("id AS doc_id", "concat('word ', id % 7) AS text").coalesce(1)
+     .write.parquet(str(tmp_path / "documents.parquet")))
+    packed = queries.document_packing(spark, str(tmp_path))
+    # 6,000 texts of three tokens: eight full sequences, and the rest in sequences of a power of two without padding
+    lengths = [r[0] for r in packed.groupBy("sequence_id").agg({"length": "sum"}).select("sum(length)").collect()]
+    assert sorted(lengths) == [16, 64, 512, 1024] + [2048] * 8
+    assert packed.where("doc_id = 3").select("start", "length", "ids_crc32", "doc_tokens").collect() == [
+        (0, 3, zlib.crc32(np.array([*word_ids("word 3"), 1], "<u4").tobytes()), 3)]
+
+
+def word_ids(text: str) -> list[int]:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+
+
 def test_piece_ids_equal_plain_merging_and_decode_back(docs, rows):
     from sentencepiece import SentencePieceProcessor
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ class ChunkTokenizer:
 
     A token never spans a space that a visible character follows, so a text
     may be cut before such spaces and the ids joined again.  Ids of chunks
-    already met are kept; the memory for them is bounded.
+    already met are kept; the memory for them is bounded.  Texts that hold a
+    special token are not cut, as it changes how white space before it is read.
     """
 
     def __init__(self, path: str):
@@ -31,7 +33,7 @@ class ChunkTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
         self.known: dict[bytes, bytes] = {}
@@ -44,6 +46,9 @@ class ChunkTokenizer:
         data, offsets = flat_bytes(column)
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = (data[:-1] == 0x20) & self.visible[data[1:]] if len(data) > 1 else False
+        for token in self.special:
+            for row in pc.indices_nonzero(pc.fill_null(pc.match_substring(column, token), False)).to_pylist():
+                cut[offsets[row]:offsets[row + 1]] = False
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         return encode_chunks(data, bounds, offsets, self._ids)
@@ -51,8 +56,11 @@ class ChunkTokenizer:
     def _ids(self, chunks: list[bytes]) -> list[bytes]:
         known = self.known
         new = [c for c in chunks if c not in known]
-        spaced = [c for c in new if len(c) > 1 and c[0] == 0x20 and self.visible[c[1]]]
-        alone = [c for c in new if not (len(c) > 1 and c[0] == 0x20 and self.visible[c[1]])]
+        special = [token.encode() for token in self.special]
+        spaced, alone = [], []
+        for c in new:
+            joins = len(c) > 1 and c[0] == 0x20 and self.visible[c[1]] and not any(token in c for token in special)
+            (spaced if joins else alone).append(c)
         fresh = {}
         for i in range(0, len(spaced), 4096):
             part = spaced[i:i + 4096]
