@@ -73,9 +73,9 @@ def test_many_short_documents_fill_their_sequences(spark, tmp_path):
     (spark.range(6000).selectExpr("id AS doc_id", "concat('word ', id % 7) AS text").coalesce(1)
      .write.parquet(str(tmp_path / "documents.parquet")))
     packed = queries.document_packing(spark, str(tmp_path))
-    # 6,000 texts of three tokens: eight full sequences, and the rest in sequences of a power of two without padding
+    # 6,000 texts of three tokens fill eight sequences; the rest is in the last one
     lengths = [r[0] for r in packed.groupBy("sequence_id").agg({"length": "sum"}).select("sum(length)").collect()]
-    assert sorted(lengths) == [16, 64, 512, 1024] + [2048] * 8
+    assert sorted(lengths) == [18000 - 8 * 2048] + [2048] * 8
     assert packed.where("doc_id = 3").select("start", "length", "ids_crc32", "doc_tokens").collect() == [
         (0, 3, zlib.crc32(np.array([*word_ids("word 3"), 1], "<u4").tobytes()), 3)]
 

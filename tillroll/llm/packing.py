@@ -103,7 +103,8 @@ class Packer:
         self.limits = np.array(limits, np.int64)
         self.pool, self.sequence = pool, first_sequence
         self.waiting: list[tuple] = []  # (key, ids, position in the example, where its loss starts, tokens of the example)
-        self.needs = np.zeros((2 * pool + 2, 3), np.int64)
+        self.tokens = 0  # of all waiting pieces
+        self.needs = np.zeros((2 * max(pool, limits[0]) + 2, 3), np.int64)
         self.placed: list[tuple] = []
 
     def _need(self, ids: np.ndarray, start: int, loss_from: int) -> tuple[int, int, int]:
@@ -123,16 +124,18 @@ class Packer:
             start += n
         if start < total:
             self._wait(key, ids[start:].copy(), start, loss_from, total)
-        if len(self.waiting) >= 2 * self.pool:
+        if len(self.waiting) >= 2 * self.pool and self.tokens >= 2 * self.limits[0]:
             self.fill(self.pool)
 
     def _wait(self, key, ids: np.ndarray, start: int, loss_from: int, total: int) -> None:
         self.needs[len(self.waiting)] = self._need(ids, start, loss_from)
         self.waiting.append((key, ids, start, loss_from, total))
+        self.tokens += len(ids)
 
     def _take(self, i: int) -> tuple:
         """Remove a waiting piece; the last one moves into its place."""
         piece, last = self.waiting[i], self.waiting.pop()
+        self.tokens -= len(piece[1])
         if i < len(self.waiting):
             self.waiting[i] = last
             self.needs[i] = self.needs[len(self.waiting)]
@@ -142,8 +145,8 @@ class Packer:
         self.placed.append((key, start, len(ids), ids.astype("<u4").tobytes(), total, self.sequence, offset, loss))
 
     def fill(self, leave: int) -> None:
-        """Close sequences until at most ``leave`` pieces wait."""
-        while len(self.waiting) > leave:
+        """Close sequences until at most ``leave`` pieces wait, or too few tokens to fill another one."""
+        while len(self.waiting) > leave and (leave == 0 or self.tokens >= self.limits[0]):
             room, offset = self.limits.copy(), 0
             while self.waiting and room[0] > 0 and room[1] > 0:
                 needs = self.needs[:len(self.waiting)]
