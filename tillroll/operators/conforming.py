@@ -1,4 +1,4 @@
-"""Names in sales brought to the spelling that reference tables list."""
+"""Names in sales brought to the spelling that lookup tables list."""
 
 from __future__ import annotations
 

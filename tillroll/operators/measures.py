@@ -42,11 +42,6 @@ def avg_ticket_per_row(rows_col: str = "_rows") -> Column:
     return mean_to_cents(F.col("_revenue"), F.col(rows_col)).alias("avg_ticket")
 
 
-def avg_ticket_per_value(values_col: str = "_totals") -> Column:
-    """Revenue divided by the number of non-NULL line totals, rounded half-up to cents."""
-    return mean_to_cents(F.col("_revenue"), F.col(values_col)).alias("avg_ticket")
-
-
 def avg_units(sum_col: str = "_units_sum", count_col: str = "_units_n") -> Column:
     """Mean units, rounded half-up to 2 decimals."""
     return mean_units(F.col(sum_col), F.col(count_col)).alias("avg_units")

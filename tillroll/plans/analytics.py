@@ -115,7 +115,7 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver lines with products, categories, branches and countries as the reference tables spell them."""
+    """Silver lines with products, categories, branches and countries as the catalog and the branch directory spell them."""
     catalog, branches = _catalog(spark, data_dir), _branches(spark, data_dir)
     listed = {"product": catalog, "category": catalog, "branch": branches, "country": branches}
     return conforming.conform(silver(spark, data_dir), listed).select(
