@@ -9,6 +9,7 @@ import numpy as np
 
 from tests.rows import spark_rows
 from tillroll.operators.forecast import daily_demand_forecast
+from tillroll.operators.segments import customer_segments
 from tillroll.plans import analytics, sales
 
 
@@ -25,6 +26,11 @@ def test_segments_are_nearest_centres_and_reproducible(spark, sf0001):
     assert (np.array(sorted(set(labels)))[nearest] == labels).mean() > 0.99
 
 
+def test_no_customers_make_no_segments(spark, sf0001):
+    none = customer_segments(sales.silver(spark, sf0001).where("false"))
+    assert none.columns == ["customer_id", "recency_days", "frequency", "monetary", "segment"] and none.isEmpty()
+
+
 def test_forecast_equals_brute_force_weekday_means(spark, sf0001):
     silver = sales.silver(spark, sf0001)
     as_of = dt.date(2024, 11, 30)

@@ -15,7 +15,7 @@ valid line, and the deduplication shuffle only carries valid rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,9 +92,9 @@ def keep_valid(df: DataFrame) -> DataFrame:
     return df.filter(is_valid_line())
 
 
-def reject_reasons(raw: DataFrame) -> DataFrame:
-    """Raw lines that fail validation, with the first rule each breaks and its raw texts."""
-    typed = coerce_types(raw.withColumns({
+def reject_reasons(raw: DataFrame, coerce: Callable[[DataFrame], DataFrame] = coerce_types) -> DataFrame:
+    """Raw lines that fail validation as ``coerce`` reads them, with the first rule each breaks and its raw texts."""
+    typed = coerce(raw.withColumns({
         "purchase_date_text": F.col("purchase_date"),
         "units_text": F.col("units"),
         "unit_price_text": F.col("unit_price"),

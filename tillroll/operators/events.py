@@ -37,7 +37,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             .drop("_parsed"))
 
 
-def decode_messages(messages: DataFrame, objects_only: bool = False) -> DataFrame:
+def decode_messages(messages: DataFrame, objects_only: bool = False, keep_payload: bool = False) -> DataFrame:
     """(msg_partition, msg_offset, broker_ts, payload) -> typed event columns.
 
     One row per message; bad input gives NULLs, never an error.  With
@@ -59,7 +59,8 @@ def decode_messages(messages: DataFrame, objects_only: bool = False) -> DataFram
     # Event time reads the parsed field directly: a non-string token never
     # looks like an ISO time, so the string check cannot change the result.
     event_ts = parse_event_time(F.col("_e.timestamp")).alias("event_ts")
-    return parsed.select("msg_partition", "msg_offset", *map(field, EVENT_FIELDS), "ingest_ts", event_ts)
+    return parsed.select("msg_partition", "msg_offset", *map(field, EVENT_FIELDS), "ingest_ts", event_ts,
+                         *(["payload"] if keep_payload else []))
 
 
 def encode_events(events: DataFrame) -> DataFrame:

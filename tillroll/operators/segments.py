@@ -1,9 +1,8 @@
 """Customer segments by recency, frequency and spend (k-means).
 
 Spark ML's KMeans repeats assignment and re-centring until the centres move
-less than ``tol`` (or ``max_iter`` rounds); every round is a distributed
-aggregation over the per-customer feature rows, which are cached for the
-iterations.  Frequency and spend are log-scaled and all three features
+less than ``tol``; every round is a distributed aggregation over the
+per-customer feature rows, which are checkpointed first.  Frequency and spend are log-scaled and all three features
 standardised, so no one feature dominates the distance.
 """
 
@@ -15,7 +14,10 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.context import checkpoint_root
+
 SEGMENTS = 4
+UNTIL_SETTLED = 2**31 - 1  # centres settle after finitely many rounds, so no limit is needed
 
 
 def rfm_features(silver: DataFrame) -> DataFrame:
@@ -29,20 +31,22 @@ def rfm_features(silver: DataFrame) -> DataFrame:
                     "frequency", "monetary"))
 
 
-def customer_segments(silver: DataFrame, k: int = SEGMENTS, seed: int = 17, max_iter: int = 50,
+def customer_segments(silver: DataFrame, k: int = SEGMENTS, seed: int = 17, max_iter: int = UNTIL_SETTLED,
                       tol: float = 1e-4) -> DataFrame:
-    """customer_id, its RFM values and the segment (0..k-1) it settles in."""
+    """customer_id, its RFM values and the segment (0..k-1) it settles in; no rows where there are no customers."""
+    checkpoint_root(silver.sparkSession)
     features = (rfm_features(silver)
                 .withColumn("_r", F.col("recency_days").cast("double"))
                 .withColumn("_f", F.log1p("frequency"))
                 .withColumn("_m", F.log1p(F.greatest(F.col("monetary"), F.lit(0.0)))))
-    features = features.persist()
+    features = features.checkpoint()
+    known = ["customer_id", "recency_days", "frequency", "monetary"]
+    if features.isEmpty():
+        return features.select(*known, F.lit(0).alias("segment"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=max_iter, tol=tol),
     ])
     model = pipeline.fit(features)
-    out = (model.transform(features)
-           .select("customer_id", "recency_days", "frequency", "monetary", F.col("segment").cast("int")))
-    return out
+    return model.transform(features).select(*known, F.col("segment").cast("int"))

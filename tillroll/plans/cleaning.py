@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.context import fresh_dir
-from tillroll.operators import cleaning, quality
+from tillroll.operators import cleaning, quality, repairs
 from tillroll.plans.sales import (
     DATE_EXPR,
     PRICE_EXACT_EXPR,
@@ -20,7 +20,7 @@ from tillroll.plans.sales import (
     VALID_CTE,
     select_lines,
 )
-from tillroll.schemas import RAW_LINE_COLUMNS, VALID_LINE_COLUMNS
+from tillroll.schemas import RAW_LINE_COLUMNS, SILVER_COLUMNS, VALID_LINE_COLUMNS
 from tillroll.sources.tables import read_input, read_table, write_table
 
 
@@ -67,6 +67,19 @@ def reject_report(spark: SparkSession, data_dir: str, quarantine_path: str | Non
     return read_table(spark, path)
 
 
+def reinstate_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Repair rejected lines whose date or price is only written differently; returns their rows in silver.
+
+    Silver with the repaired lines merged in goes to ``{root}/silver``, lines
+    that stay rejected to ``{root}/quarantine``.  Both come from the landed
+    lines alone, so a second run changes nothing.
+    """
+    root = root or fresh_dir(spark, "reinstated")
+    write_table(repairs.silver_with_repairs(_raw(spark, data_dir)), f"{root}/silver")
+    write_table(repairs.still_rejected(_raw(spark, data_dir)), f"{root}/quarantine")
+    return read_table(spark, f"{root}/silver").where("reinstated").select(*SILVER_COLUMNS)
+
+
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows landed, valid, rejected, removed as duplicates, and kept in silver."""
     typed = cleaning.coerce_types(cleaning.standardize_text(_raw(spark, data_dir)))
@@ -128,6 +141,35 @@ SELECT transaction_id, source_file,
 FROM typed
 WHERE purchase_date IS NULL OR NOT coalesce(units > 0, false) OR NOT coalesce(unit_price > 0, false)"""
 
+# Every line with its odd spellings rewritten, cleaned beside the lines valid as they stand.
+_BARE_DATE, _BARE_PRICE = (rf"regexp_replace({c}, '^\s+|\s+$', '', 'g')" for c in ("purchase_date", "unit_price"))
+_RESPELLED = select_lines({
+    "purchase_date": f"""CASE WHEN regexp_full_match({_BARE_DATE}, '\\d{{2}}/\\d{{2}}/\\d{{4}}')
+        THEN strftime(try_strptime({_BARE_DATE}, '%d/%m/%Y'), '%Y-%m-%d')
+      WHEN regexp_full_match({_BARE_DATE}, '\\d{{8}}') THEN strftime(try_strptime({_BARE_DATE}, '%Y%m%d'), '%Y-%m-%d')
+      ELSE purchase_date END""",
+    "unit_price": f"""CASE WHEN regexp_full_match({_BARE_PRICE}, '[+-]?\\d*,\\d{{1,2}}')
+      THEN replace({_BARE_PRICE}, ',', '.') ELSE {_BARE_PRICE} END""",
+})
+
+REINSTATE_REJECTS_SQL = f"""
+WITH before AS (WITH {VALID_CTE} SELECT * FROM valid),
+respelled AS ({_RESPELLED}),
+readable AS (WITH {VALID_CTE.replace("FROM pos_lines", "FROM respelled")} SELECT * FROM valid),
+competing AS (SELECT *, false AS reinstated FROM before
+              UNION ALL SELECT *, true FROM (SELECT * FROM readable EXCEPT ALL SELECT * FROM before)),
+chosen AS (
+  SELECT * FROM competing
+  QUALIFY row_number() OVER (
+    PARTITION BY transaction_id
+    ORDER BY source_file DESC, purchase_date, customer_id NULLS LAST, country NULLS LAST, branch NULLS LAST,
+             product NULLS LAST, category NULLS LAST, units, unit_price, line_total NULLS LAST, channel NULLS LAST,
+             payment_method NULLS LAST, reinstated) = 1)
+SELECT transaction_id, purchase_date, customer_id, country, branch, product, category, units, unit_price, line_total,
+       channel, payment_method, CAST(year(purchase_date) AS INTEGER) AS year,
+       CAST(quarter(purchase_date) AS INTEGER) AS quarter, CAST(month(purchase_date) AS INTEGER) AS month, source_file
+FROM chosen WHERE reinstated"""
+
 LAYER_COUNTS_SQL = "WITH " + SILVER_CTE + """
 , c AS (SELECT (SELECT count(*) FROM pos_lines) AS bronze, (SELECT count(*) FROM valid) AS valid,
                (SELECT count(*) FROM silver) AS silver)

@@ -72,12 +72,16 @@ def build_silver(spark: SparkSession, bronze_path: str, silver_path: str, fmt: s
 
 def build_gold(spark: SparkSession, silver_path: str, gold_root: str, export_root: str,
                fmt: str = DEFAULT_FORMAT) -> dict[str, int]:
-    """Build the six marts from silver, write each as a table and export it as one CSV file.
+    """Build and publish the six marts from the silver table at ``silver_path``; returns the rows of each."""
+    return publish_marts(read_table(spark, silver_path, fmt), gold_root, export_root, fmt)
+
+
+def publish_marts(silver: DataFrame, gold_root: str, export_root: str, fmt: str = DEFAULT_FORMAT) -> dict[str, int]:
+    """Write each mart over ``silver`` as a table and export it as one CSV file.
 
     The CSV copy is made from the written table, so each mart is computed once.
     """
-    silver = read_table(spark, silver_path, fmt)
-    counts = {}
+    spark, counts = silver.sparkSession, {}
     for name, build in MART_BUILDERS.items():
         table = f"{gold_root}/{name}"
         counts[name] = write_counted(build(silver), table, fmt, name)

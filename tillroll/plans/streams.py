@@ -7,12 +7,16 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.context import fresh_dir
 from tillroll.plans.messages import DECODED_CTE, WINDOW_KPIS_SQL, WINDOW_SALES_BY_CATEGORY_SQL, WINDOW_SALES_BY_COUNTRY_SQL
-from tillroll.streaming import archive, kpis
+from tillroll.plans.jobs import publish_marts
+from tillroll.plans.sales import TEXT_EXPRS
+from tillroll.streaming import archive, kpis, medallion
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -60,6 +64,19 @@ def dedup_redelivered_events(spark: SparkSession, data_dir: str, root: str | Non
     return archive.read_deduplicated(spark, f"{root}/table")
 
 
+def stream_to_marts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Carry all messages through bronze, silver and the six marts; returns silver as read back.
+
+    Given the ``root`` of an earlier run, only new messages are read.
+    """
+    root = root or fresh_dir(spark, "stream_to_marts")
+    archive.run_until_caught_up(spark, medallion.start_bronze(spark, _source(data_dir), root, AVAILABLE_NOW))
+    spark.streams.resetTerminated()
+    publish = functools.partial(publish_marts, gold_root=f"{root}/gold", export_root=f"{root}/export")
+    archive.run_until_caught_up(spark, medallion.start_silver(spark, root, publish, AVAILABLE_NOW))
+    return medallion.read_streamed_silver(spark, root)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the final results.
 # ---------------------------------------------------------------------------
@@ -86,3 +103,14 @@ SELECT msg_partition, msg_offset, transaction_id, customer_id, country, branch,
        unit_price, line_total, channel, payment_method, ingest_ts, event_ts
 FROM decoded WHERE payload IS NOT NULL AND octet_length(payload) > 0
 QUALIFY row_number() OVER (PARTITION BY payload ORDER BY ingest_ts, msg_partition, msg_offset) = 1"""
+
+STREAM_TO_MARTS_SQL = f"""
+WITH delivered AS ({DEDUP_REDELIVERED_EVENTS_SQL}),
+dated AS (SELECT *, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS purchase_date FROM delivered)
+SELECT msg_partition, msg_offset, transaction_id, purchase_date, customer_id,
+       {", ".join(f"{TEXT_EXPRS[c]} AS {c}" for c in ("country", "branch", "product", "category"))},
+       units, unit_price, TRY_CAST(CAST(units AS DECIMAL(10,0)) * unit_price AS DECIMAL(18,2)) AS line_total,
+       {", ".join(f"{TEXT_EXPRS[c]} AS {c}" for c in ("channel", "payment_method"))},
+       CAST(year(purchase_date) AS INTEGER) AS year, CAST(quarter(purchase_date) AS INTEGER) AS quarter,
+       CAST(month(purchase_date) AS INTEGER) AS month
+FROM dated WHERE purchase_date IS NOT NULL AND units > 0 AND unit_price > 0"""

@@ -25,7 +25,7 @@ KEPT_EPOCHS = 10  # complete results that stay for readers who started on them
 
 
 def _writer(path: str, mode: str, arrange: Callable[[DataFrame], DataFrame] | None,
-            show: Callable[[DataFrame], None] | None, kept: int):
+            after: Callable[[DataFrame], None] | None, kept: int):
     """Writes each batch to its epoch's folder; in complete mode also removes what this run wrote ``kept`` epochs ago."""
     written = []
 
@@ -33,8 +33,8 @@ def _writer(path: str, mode: str, arrange: Callable[[DataFrame], DataFrame] | No
         spark, folder = batch.sparkSession, f"{path}/{EPOCH}={epoch}"
         table = arrange(batch) if arrange else batch
         table.write.mode("overwrite").parquet(folder)
-        if show:
-            show(spark.read.schema(table.schema).parquet(folder))
+        if after:
+            after(spark.read.schema(table.schema).parquet(folder))
         written.append(folder)
         if mode == "complete" and len(written) > kept:
             remove_folder(spark, written.pop(0))
@@ -50,19 +50,19 @@ def start_table_stream(
     mode: str = "complete",
     trigger: dict | None = None,
     arrange: Callable[[DataFrame], DataFrame] | None = None,
-    show: Callable[[DataFrame], None] | None = None,
+    after: Callable[[DataFrame], None] | None = None,
     kept: int = KEPT_EPOCHS,
 ) -> StreamingQuery:
     """Start the named query ``name`` writing ``df`` to the table folder ``path``.
 
     ``trigger`` defaults to a 10 s processing-time trigger; pass
     ``{"availableNow": True}`` to process what is available and stop.
-    ``arrange`` changes each batch before it is written, and ``show`` gets
+    ``arrange`` changes each batch before it is written, and ``after`` gets
     each batch as written.
     """
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_writer(path, mode, arrange, show, kept)))
+              .foreachBatch(_writer(path, mode, arrange, after, kept)))
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
     return writer.start()
 
