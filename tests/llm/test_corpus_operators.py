@@ -15,7 +15,7 @@ from tillroll.llm import pieces, queries
 from tillroll.llm.credentials import find_secrets, label_findings, mask_secrets, train_secret_model
 from tillroll.llm.language import identify_language, train_language_filters
 from tillroll.llm.near_vectors import link_near_vectors, meetings
-from tillroll.llm.neighbours import as_binary, nearest_neighbours, search_graph, start_leaves
+from tillroll.llm.neighbours import as_binary, keep_best, nearest_neighbours, search_graph, start_leaves
 from tillroll.llm.packing import pack_examples
 from tillroll.llm.pieces import add_decoded_text, add_piece_ids, load_pieces
 from tillroll.llm.quality import labelled_sample, score_quality, train_byte_network
@@ -272,6 +272,20 @@ def test_search_goes_on_until_nothing_better_is_found(spark):
     assert found.ids[0] == 8
 
 
+def test_merged_lists_mark_only_entries_that_better_them(spark):
+    lists = "id long, ids array<long>, scores array<float>"
+    known = spark.createDataFrame([(1, [10, 11], [3.0, 2.0]), (2, [10], [1.0])], lists)
+    found = spark.createDataFrame([(1, [10, 9], [3.0, 2.0]), (1, [12], [2.5]), (2, [4, 5], [0.5, 0.1]), (3, [], [])], lists)
+    merged = {r.id: (r.ids, r.added) for r in keep_best(known, found, 2).collect()}
+    assert merged == {1: ([10, 12], [False, True]), 2: ([10, 4], [False, True]), 3: ([], [])}
+    tied = {r.id: (r.ids, r.added) for r in keep_best(known, found.where("array_contains(ids, 9)"), 2).collect()}
+    assert tied[1] == ([10, 9], [False, False])
+
+
+def test_no_queries_have_no_neighbours(spark):
+    assert nearest_neighbours(vector_rows(spark, unit_vectors(30)), lambda i: i < 0).isEmpty()
+
+
 def test_secrets_are_found_and_masked(spark):
     # made-up keys and look-alikes
     key = [f"{zlib.crc32(bytes([i])):08x}" * 2 + f"{zlib.crc32(bytes([i, 1])):08x}" for i in range(60)]

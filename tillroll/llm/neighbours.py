@@ -95,32 +95,43 @@ def start_leaves(points: DataFrame, count: int, width: int, tables: int, leaf_ro
             .repartition("leaf").sortWithinPartitions("leaf").mapInArrow(within, LISTS))
 
 
-def keep_best(found: DataFrame, count: int) -> DataFrame:
-    """Merge all lists of an id into one with the ``count`` best distinct entries."""
+def keep_best(known: DataFrame | None, found: DataFrame, count: int) -> DataFrame:
+    """Merge all lists of an id into one with the ``count`` best distinct entries.
+
+    ``added`` marks entries that the ``known`` lists lack and that better them:
+    one that merely takes the place of an entry with the same score does not.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "id", 20_000):
             lengths = table["ids"].combine_chunks().value_lengths().to_numpy()
             key, group = np.unique(table["id"].to_numpy(), return_inverse=True)
-            group = np.repeat(group, lengths)
+            group, old = np.repeat(group, lengths), np.repeat(table["old"].to_numpy(), lengths)
             ids = table["ids"].combine_chunks().flatten().to_numpy()
             scores = table["scores"].combine_chunks().flatten().to_numpy()
-            order = np.lexsort((ids, -scores, group))
-            group, ids, scores = group[order], ids[order], scores[order]
+            worst = np.full(len(key), np.inf, np.float32)
+            np.minimum.at(worst, group[old], scores[old])
+            worst[np.bincount(group[old], minlength=len(key)) < count] = -np.inf
             # an entry found again has the same score but for rounding, so repeats are looked up by id
-            again = np.lexsort((np.arange(len(ids)), ids, group))
-            repeat = np.zeros(len(ids), bool)
-            repeat[again[1:]] = (np.diff(ids[again]) == 0) & (np.diff(group[again]) == 0)
-            group, ids, scores = group[~repeat], ids[~repeat], scores[~repeat]
-            first = np.searchsorted(group, np.arange(len(key) + 1))
-            stays = np.arange(len(group)) - first[group] < count
+            again = np.lexsort((-scores, ids, group))
+            first = np.flatnonzero(np.concatenate([[True], (np.diff(ids[again]) != 0) | (np.diff(group[again]) != 0)])[:len(again)])
+            if len(first):
+                old = np.logical_or.reduceat(old[again], first)
+            group, ids, scores = (column[again[first]] for column in (group, ids, scores))
+            order = np.lexsort((ids, -scores, group))
+            group, ids, scores, old = group[order], ids[order], scores[order], old[order]
+            stays = np.arange(len(group)) - np.searchsorted(group, np.arange(len(key)))[group] < count
             sizes = np.bincount(group[stays], minlength=len(key))
             offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+            added = ~old & (scores > worst[group])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.ListArray.from_arrays(offsets, pa.array(ids[stays])),
-                 pa.ListArray.from_arrays(offsets, pa.array(scores[stays]))], ["id", "ids", "scores"])
+                [pa.array(key), *(pa.ListArray.from_arrays(offsets, pa.array(column[stays])) for column in (ids, scores, added))],
+                ["id", "ids", "scores", "added"])
 
-    return found.repartition("id").sortWithinPartitions("id").mapInArrow(merge, LISTS)
+    rows = found.select("id", "ids", "scores", F.lit(False).alias("old"))
+    if known is not None:
+        rows = rows.union(known.select("id", "ids", "scores", F.lit(True)))
+    return rows.repartition("id").sortWithinPartitions("id").mapInArrow(merge, LISTS + ", added array<boolean>")
 
 
 def meet(rows: DataFrame, count: int) -> DataFrame:
@@ -163,12 +174,18 @@ def links_of(graph: DataFrame) -> DataFrame:
 
 
 def sampled_links(graph: DataFrame, members: int, turn: int) -> DataFrame:
-    """Up to ``members`` of each node's neighbours in either direction, drawn anew in every turn."""
-    links = links_of(graph)
-    both = links.union(links.select(F.col("id").alias("centre"), F.col("centre").alias("id")))
-    draw: Column = F.xxhash64("centre", "id", F.lit(turn)).cast("float")
-    drawn = keep_best(both.select(F.col("centre").alias("id"), F.array("id").alias("ids"), F.array(draw).alias("scores")), members)
-    return links_of(drawn)
+    """Up to ``members`` of each node's neighbours in either direction, drawn anew in every turn.
+
+    Nodes without a link that the last turn added are left out.
+    """
+    links = graph.select(F.col("id").alias("centre"), F.explode(F.arrays_zip("ids", "added")).alias("x")).select(
+        "centre", F.col("x.ids").alias("id"), "x.added")
+    both = links.union(links.select(F.col("id").alias("centre"), F.col("centre").alias("id"), "added"))
+    node = Window.partitionBy("centre")
+    # a pair linked both ways has one draw, so it takes one place
+    place = F.dense_rank().over(node.orderBy(F.xxhash64("centre", "id", F.lit(turn)), "id"))
+    drawn = both.withColumns({"place": place, "active": F.max("added").over(node)})
+    return drawn.where((F.col("place") <= members) & F.col("active")).select("centre", "id").distinct()
 
 
 def neighbour_graph(
@@ -183,22 +200,13 @@ def neighbour_graph(
     betters at most the share ``settled`` of all entries; an entry that merely
     takes the place of one with the same score betters nothing.
     """
-    graph = stored(keep_best(start_leaves(points, count, width, tables, leaf_rows, neighbours // 2, seed), neighbours), "graph")
-    links = sampled_links(graph, members, 0)
-    for turn in itertools.count(1):
-        rows = links.join(points, "id").withColumns({"asks": F.lit(True), "offers": F.lit(True)})
-        better = stored(keep_best(graph.union(meet(rows, found_per_turn)), neighbours), "graph")
-        last = F.when(F.size("before.ids") == neighbours, F.element_at("before.scores", -1)).otherwise(float("-inf"))
-        entered = F.filter(F.arrays_zip("ids", "scores"), lambda x: (x["scores"] > last) & ~F.array_contains("before.ids", x["ids"]))
-        compared = better.join(graph.select("id", F.struct("ids", "scores").alias("before")), "id").select(
-            "id", F.size("ids").alias("entries"), entered["ids"].alias("new"))
-        entries, new = compared.agg(F.sum("entries"), F.sum(F.size("new"))).first()
-        graph = better
+    graph = stored(keep_best(None, start_leaves(points, count, width, tables, leaf_rows, neighbours // 2, seed), neighbours), "graph")
+    for turn in itertools.count():
+        rows = sampled_links(graph, members, turn).join(points, "id").withColumns({"asks": F.lit(True), "offers": F.lit(True)})
+        graph = stored(keep_best(graph, meet(rows, found_per_turn), neighbours), "graph")
+        entries, new = graph.agg(F.sum(F.size("ids")), F.sum(F.size(F.filter("added", lambda x: x)))).first()
         if (new or 0) <= settled * (entries or 0):
             return graph
-        fresh = compared.select("id", F.explode("new").alias("other"))
-        active = fresh.select("id").union(fresh.select("other")).distinct()
-        links = sampled_links(graph, members, turn).join(active.withColumnRenamed("id", "centre"), "centre", "left_semi")
 
 
 def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, width: int = 96,
@@ -206,27 +214,24 @@ def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, width:
     """Greedy search: each query (``id``, ``code``) repeatedly asks the neighbours of the best nodes it knows.
 
     Queries are nodes of the graph and start from their own neighbours.  The
-    search ends when every query has asked all of its best nodes.  A node
+    search ends when no answer betters what any query knows.  A node
     offers up to ``offered`` others, the nearest of those linked to or from it.
     Returns their ``width`` best nodes as ``id``, ``ids`` and ``scores``.
     """
     links = graph.select("id", F.explode(F.arrays_zip("ids", "scores")).alias("x")).select("id", "x.ids", "x.scores")
     both = links.union(links.select("ids", "id", "scores")).select("id", F.array("ids").alias("ids"), F.array("scores").alias("scores"))
-    linked = stored(keep_best(both, offered), "search-graph")
+    linked = stored(keep_best(None, both, offered), "search-graph")
     # the graph's own scores are for lifted vectors, so a query first asks at its node and at that node's neighbours
-    asked = queries.select("id").join(graph, "id", "left").select("id", F.array_append(F.coalesce("ids", F.array()), F.col("id")).alias("ids"))
-    fresh, pool = stored(asked, "fresh"), None
-    while not fresh.isEmpty():
-        centres = links_of(fresh).select(F.col("id")).distinct()
-        offers = links_of(linked.join(centres, "id", "left_semi")).join(points, "id").withColumns(
+    start = queries.select("id").join(graph, "id", "left").select("id", F.array_append(F.coalesce("ids", F.array()), F.col("id")).alias("ids"))
+    fresh, pool = stored(start, "start"), None
+    while pool is None or not fresh.isEmpty():
+        asks = links_of(fresh).select(F.col("id").alias("centre"), F.col("centre").alias("id"))
+        offers = links_of(linked.join(asks.select(F.col("centre").alias("id")), "id", "left_semi")).join(points, "id").withColumns(
             {"asks": F.lit(False), "offers": F.lit(True)})
-        asks = links_of(fresh).select(F.col("id").alias("centre"), F.col("centre").alias("id")).join(queries, "id").withColumns(
-            {"asks": F.lit(True), "offers": F.lit(False)})
-        met = meet(offers.unionByName(asks), 20)
-        pool = stored(keep_best(met if pool is None else pool.union(met), width), "pool")
-        unasked = pool.join(asked.withColumnRenamed("ids", "asked"), "id").select("id", F.array_except("ids", "asked").alias("ids"))
-        fresh = stored(unasked.where(F.size("ids") > 0), "fresh")
-        asked = asked.join(pool.select("id", F.col("ids").alias("best")), "id").select("id", F.array_union("ids", "best").alias("ids"))
+        asks = asks.join(queries, "id").withColumns({"asks": F.lit(True), "offers": F.lit(False)})
+        pool = stored(keep_best(pool, meet(offers.unionByName(asks), 20), width), "pool")
+        added = F.filter(F.arrays_zip("ids", "added"), lambda x: x["added"])["ids"]
+        fresh = pool.select("id", added.alias("ids")).where(F.size("ids") > 0)
     return pool
 
 
