@@ -91,3 +91,12 @@ def test_scores_with_nothing_to_learn_from(spark):
     scores = {r.customer_id: r for r in repurchase_scores(spark.createDataFrame(rows, "customer_id long, purchase_date date")).collect()}
     assert scores.keys() == {1, 2} and scores[1].test_score is None and 0 < scores[2].next_score < scores[1].next_score < 1
     assert repurchase_scores(spark.createDataFrame([], "customer_id long, purchase_date date")).count() == 0
+
+
+def test_scoring_sends_only_learned_weights(spark):
+    # made up: customers 0 to 9 keep buying, 10 to 19 stop after January
+    rows = [(c, dt.date(2024, month, 1 + c)) for month in range(1, 7) for c in range(20) if c < 10 or month == 1]
+    scores = repurchase_scores(spark.createDataFrame(rows, "customer_id long, purchase_date date"))
+    assert "UDF" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    by_customer = {r.customer_id: r.next_score for r in scores.collect()}
+    assert min(by_customer[c] for c in range(10)) > max(by_customer[c] for c in range(10, 20))

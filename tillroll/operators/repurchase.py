@@ -7,10 +7,8 @@ date.  Scores therefore never use a sale from the period they speak about.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +34,19 @@ def learned_scores(customers: DataFrame, before: str, bought: str, now: str) ->
     """customer_id and score: learned from the habits ``before`` and whether each customer ``bought`` after, for the habits ``now``.
 
     Where nobody or everybody bought, there is nothing to learn; the score is
-    then the chance of a sale at the customer's own monthly rate.
+    then the chance of a sale at the customer's own monthly rate.  Only the
+    learned weights go to the executors: a fitted model also holds its training
+    summary, which need not be serializable.
     """
     lessons = customers.where(F.col(before).isNotNull()).select(F.col(bought).cast("double").alias("label"), f"{before}.*")
     asked = customers.where(F.col(now).isNotNull()).select("customer_id", f"{now}.*")
     if lessons.select("label").distinct().count() < 2:
         score = 1 - F.exp(-F.expm1("monthly_rate"))
     else:
-        model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
-                                 LogisticRegression(regParam=0.001, maxIter=50)]).fit(lessons)
-        asked, score = model.transform(asked), vector_to_array("probability")[1]
+        features = array_to_vector(F.array(*FEATURES)).alias("features")
+        model = LogisticRegression(regParam=0.001, maxIter=50).fit(lessons.select("label", features))
+        weighted = (F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, FEATURES, strict=True))
+        score = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
     # rounded, as the order in which partitions are summed shows in the last digits
     return asked.select("customer_id", F.round(score, 6).alias("score"))
 
