@@ -27,6 +27,7 @@ from tillroll.schemas import (
     SILVER_COLUMNS,
     TITLE_CASED_COLUMNS,
     TRIMMED_COLUMNS,
+    TYPED_LINE_COLUMNS,
     VALID_LINE_COLUMNS,
 )
 
@@ -121,13 +122,21 @@ def deduplicate(df: DataFrame, key: str = "transaction_id", prefer_latest: str =
               .drop("_pick"))
 
 
+def valid_typed_lines(raw: DataFrame) -> DataFrame:
+    """Standardised, typed and validated lines, without the columns that follow from others."""
+    return keep_valid(coerce_types(standardize_text(raw))).select(*TYPED_LINE_COLUMNS)
+
+
 def valid_lines(raw: DataFrame) -> DataFrame:
     """Standardised, typed and validated lines with their line totals (no dedup)."""
-    typed = coerce_types(standardize_text(raw))
-    return with_line_total(keep_valid(typed)).select(*VALID_LINE_COLUMNS)
+    return with_line_total(valid_typed_lines(raw)).select(*VALID_LINE_COLUMNS)
+
+
+def silver_lines(valid: DataFrame) -> DataFrame:
+    """Valid typed lines -> silver: dedup, then the line total and calendar, which never decide between lines."""
+    return with_calendar(with_line_total(deduplicate(valid))).select(*SILVER_COLUMNS)
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
-    """Raw landed lines -> silver: standardise, type, validate, dedup, add calendar."""
-    valid = with_calendar(valid_lines(raw)).select(*SILVER_COLUMNS)
-    return deduplicate(valid).select(*SILVER_COLUMNS)
+    """Raw landed lines -> silver: standardise, type, validate, dedup, add line total and calendar."""
+    return silver_lines(valid_typed_lines(raw))
