@@ -19,10 +19,10 @@ def line_versions(valid: DataFrame) -> DataFrame:
     brings other values, also if they are those of an older version;
     ``valid_to`` is the file that began the next version, or null.
 
-    Copies within a file go first, before and after a shuffle on id and file,
-    so that the second shuffle, on the id, carries one line for each file.
+    Lines are dealt by id once and sorted once: the order that picks an id's
+    line in each file is also that of its files.
     """
-    known = valid.where(F.col("transaction_id").isNotNull())
+    known = valid.where(F.col("transaction_id").isNotNull()).repartition("transaction_id")
     in_file = Window.partitionBy("transaction_id", "source_file").orderBy(*(F.col(c).asc_nulls_last() for c in VALUE_COLUMNS))
     lines = known.withColumn("_pick", F.row_number().over(in_file)).where("_pick = 1")
     files = Window.partitionBy("transaction_id").orderBy("source_file")
