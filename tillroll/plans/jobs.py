@@ -207,8 +207,9 @@ def sales_line_history(spark: SparkSession, data_dir: str, path: str | None = No
 def schema_merge_write(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write silver rows outside 2024 without month and source_file, append the 2024
     rows with every column, and read the widened table back."""
-    path = path or fresh_dir(spark, "schema_merge")
-    silver = clean_sales(_raw(spark, data_dir))
+    path, cleaned = path or fresh_dir(spark, "schema_merge"), fresh_dir(spark, "schema_merge_silver")
+    write_table(clean_sales(_raw(spark, data_dir)), cleaned)  # both writes below read it
+    silver = read_table(spark, cleaned)
     narrow = [c for c in SILVER_COLUMNS if c not in ("month", "source_file")]
     write_table(silver.filter(~F.coalesce(F.col("year") == 2024, F.lit(False))).select(*narrow), path)
     append_with_new_columns(spark, silver.filter(F.col("year") == 2024).select(*SILVER_COLUMNS), path)
