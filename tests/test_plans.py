@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from tillroll.operators import marts
-from tillroll.operators.cleaning import deduplicate
+from tillroll.operators.cleaning import deduplicate, valid_lines
+from tillroll.operators.conforming import conform
+from tillroll.operators.history import line_versions
+from tillroll.operators.quality import duplicate_conflicts
 from tillroll.plans import messages, sales
+from tillroll.sources.csv_files import read_csv, write_csv
 
 
 def _plan(df) -> str:
@@ -49,3 +53,33 @@ def test_marts_run_without_python(spark, sf001):
                    sales.sales_by_quarter, sales.sales_by_channel):
         plan = _plan(report(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_derived_columns_are_not_deduplicated(spark, sf001):
+    limits = [line for line in _plan(sales.silver(spark, sf001)).splitlines() if "WindowGroupLimit" in line]
+    assert limits and not any("line_total" in line for line in limits)
+
+
+def test_history_shuffles_lines_once(spark, sf001):
+    valid = valid_lines(spark.read.parquet(f"{sf001}/pos_lines.parquet"))
+    assert _plan(line_versions(valid)).count("Exchange hashpartitioning") == 1
+
+
+def test_versions_are_shuffled_as_digests(spark):
+    # made up: id 1 differs only in where a text ends, id 2 in null against empty, id 3 not at all
+    rows = [(1, "ab", "c", "f"), (1, "a", "bc", "f"), (2, None, "", "f"), (2, "", None, "g"), (3, "a", None, "f"), (3, "a", None, "g")]
+    found = duplicate_conflicts(spark.createDataFrame(rows, "transaction_id long, product string, branch string, source_file string"))
+    assert "sha2(" in _plan(found)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 2, 1), (2, 2, 2, 2)]
+
+
+def test_large_partitions_become_several_csv_files(spark, tmp_path):
+    rows = spark.range(10).coalesce(1)
+    write_csv(rows, str(tmp_path / "csv"), rows_per_file=4)
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    assert sorted(r.id for r in read_csv(spark, str(tmp_path / "csv"), "id long").collect()) == list(range(10))
+
+
+def test_spellings_are_looked_for_in_the_given_values(spark):
+    df, listed = spark.createDataFrame([("cafe",)], "name string"), spark.createDataFrame([("Café",)], "name string")
+    assert conform(df, {"name": listed}, df.union(listed)).collect()[0].name == "Café"
