@@ -27,15 +27,16 @@ def other_spellings(df: DataFrame, listed: dict[str, DataFrame]) -> DataFrame:
     return keyed.join(best, ["column", "key"]).where("value <> listed").select("column", "value", "listed")
 
 
-def conform(df: DataFrame, listed: dict[str, DataFrame]) -> DataFrame:
+def conform(df: DataFrame, listed: dict[str, DataFrame], values: DataFrame | None = None) -> DataFrame:
     """``df`` with each column of ``listed`` in its listed spelling; values that match none, and nulls, stay.
 
     Only values written otherwise than listed are looked up.  They are found
     once and written to the checkpoint folder; Spark broadcasts them if they
-    are few, and else joins by value, splitting frequent ones.
+    are few, and else joins by value, splitting frequent ones.  Where ``df`` is
+    costly to compute, ``values`` may give a cheaper table that holds all its values.
     """
     checkpoint_root(df.sparkSession)
-    spellings = other_spellings(df, listed).checkpoint()
+    spellings = other_spellings(df if values is None else values, listed).checkpoint()
     for column in listed:
         wanted = spellings.where(F.col("column") == column).select(F.col("value").alias("_value"), F.col("listed").alias("_listed"))
         df = (df.join(wanted, F.col(column) == F.col("_value"), "left")

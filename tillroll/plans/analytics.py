@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, conforming, customers, directory, forecast, repurchase, sampling, segments, timeseries
+from tillroll.operators.cleaning import valid_typed_lines
 from tillroll.plans.sales import SILVER_CTE, silver
 from tillroll.sources.tables import read_input
 
@@ -118,7 +119,8 @@ def conform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver lines with products, categories, branches and countries as the catalog and the branch directory spell them."""
     catalog, branches = _catalog(spark, data_dir), _branches(spark, data_dir)
     listed = {"product": catalog, "category": catalog, "branch": branches, "country": branches}
-    return conforming.conform(silver(spark, data_dir), listed).select(
+    valid = valid_typed_lines(read_input(spark, data_dir, "pos_lines"))  # silver's values, found without its deduplication
+    return conforming.conform(silver(spark, data_dir), listed, valid).select(
         "transaction_id", "purchase_date", "customer_id", "country", "branch", "product", "category", "units", "line_total")
 
 
