@@ -20,7 +20,7 @@ from tillroll.operators.cleaning import (
     with_calendar,
     with_line_total,
 )
-from tillroll.schemas import SILVER_COLUMNS
+from tillroll.schemas import SILVER_COLUMNS, TYPED_LINE_COLUMNS
 
 
 def respell_date(text: Column) -> Column:
@@ -50,9 +50,9 @@ def silver_with_repairs(raw: DataFrame) -> DataFrame:
     date, price = F.col("purchase_date"), F.col("unit_price")
     changed = ~respell_date(date).eqNullSafe(date) | ~respell_price(price).eqNullSafe(trim_spaces(price))
     typed = coerce_types(respell(standardize_text(raw.withColumn("reinstated", changed))))
-    valid = with_calendar(with_line_total(keep_valid(typed)))
     # the mark comes last, so it only decides between lines that are equal otherwise
-    return deduplicate(valid.select(*SILVER_COLUMNS, "reinstated"))
+    chosen = deduplicate(keep_valid(typed).select(*TYPED_LINE_COLUMNS, "reinstated"))
+    return with_calendar(with_line_total(chosen)).select(*SILVER_COLUMNS, "reinstated")
 
 
 def still_rejected(raw: DataFrame) -> DataFrame:
