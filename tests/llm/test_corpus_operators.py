@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from corpus_pipeline import known_languages
-from tillroll.llm import pieces, queries
+from tillroll.llm import packing, pieces, queries
 from tillroll.llm.credentials import find_secrets, label_findings, mask_secrets, train_secret_model
 from tillroll.llm.language import identify_language, train_language_filters
 from tillroll.llm.near_vectors import link_near_vectors, meetings
@@ -350,3 +350,18 @@ def test_empty_tables_give_no_rows(spark, docs):
                   group_near_duplicates(none), link_near_vectors(vectors), nearest_neighbours(vectors, lambda i: i % 20 == 0),
                   identify_language(none, train_language_filters(none))):
         assert frame.count() == 0
+
+
+def test_a_tokenizer_keeps_the_ids_of_as_many_words_as_asked():
+    path = tokenizer_file("byte_bpe_50k.json")
+    first, second = (pa.array([" ".join(f"{start}{i}" for i in range(200))]) for start in "ab")  # made-up words
+    ids = []
+    for cached_chunks, encoded_again in ((100, True), (1000, False)):
+        tokenizer = packing.ChunkTokenizer(path)
+        tokenizer.cached_chunks = cached_chunks
+        tokenizer.encode(first)
+        ids.append(tokenizer.encode(second)[0].tolist())
+        calls, encode = [], tokenizer._encode
+        tokenizer._encode = lambda texts, calls=calls, encode=encode: calls.append(texts) or encode(texts)
+        assert tokenizer.encode(second)[0].tolist() == ids[0] and bool(calls) == encoded_again
+    assert ids[0] == ids[1]

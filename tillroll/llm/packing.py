@@ -37,6 +37,7 @@ class ChunkTokenizer:
         size = self.tokenizer.get_vocab_size()
         self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
         self.known: dict[bytes, bytes] = {}
+        self.cached_chunks = CACHED_CHUNKS
         # a visible character for certain: no white space, nor a first byte of Unicode white space
         self.visible = ~IS_SPACE
         self.visible[[0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -55,11 +56,14 @@ class ChunkTokenizer:
 
     def _ids(self, chunks: list[bytes]) -> list[bytes]:
         known = self.known
-        new = [c for c in chunks if c not in known]
-        special = [token.encode() for token in self.special]
+        found = list(map(known.get, chunks))
+        new = [c for c, ids in zip(chunks, found, strict=True) if ids is None]
+        together = b"\n".join(new)
+        special = [token.encode() for token in self.special if token.encode() in together]
+        visible = self.visible.tobytes()
         spaced, alone = [], []
         for c in new:
-            joins = len(c) > 1 and c[0] == 0x20 and self.visible[c[1]] and not any(token in c for token in special)
+            joins = len(c) > 1 and c[0] == 0x20 and visible[c[1]] and not (special and any(token in c for token in special))
             (spaced if joins else alone).append(c)
         fresh = {}
         for i in range(0, len(spaced), 4096):
@@ -73,8 +77,8 @@ class ChunkTokenizer:
         for i in range(0, len(alone), 256):
             part = alone[i:i + 256]
             fresh.update((c, np.array(ids, np.uint32).tobytes()) for c, ids in zip(part, self._encode(part), strict=True))
-        found = [fresh[c] if c in fresh else known[c] for c in chunks]
-        if len(known) < CACHED_CHUNKS:
+        found = [fresh[c] if ids is None else ids for c, ids in zip(chunks, found, strict=True)]
+        if len(known) < self.cached_chunks:
             known.update(fresh)
         return found
 
@@ -83,10 +87,11 @@ class ChunkTokenizer:
         return [e.ids for e in encoded]
 
 
-def chunk_tokenizer(path: str) -> ChunkTokenizer:
+def chunk_tokenizer(path: str, cached_chunks: int = CACHED_CHUNKS) -> ChunkTokenizer:
     """The tokenizer of ``path``, loaded once per Python worker."""
     if path not in _tokenizers:
         _tokenizers[path] = ChunkTokenizer(path)
+    _tokenizers[path].cached_chunks = cached_chunks
     return _tokenizers[path]
 
 
@@ -186,6 +191,7 @@ def pack_examples(
     max_segments: int = 256,
     max_loss_tokens: int | None = None,
     pool: int = 256,
+    cached_chunks: int = CACHED_CHUNKS,
 ) -> DataFrame:
     """Pack tokenised texts into sequences of at most ``max_tokens`` tokens.
 
@@ -194,7 +200,8 @@ def pack_examples(
     ``max_loss_tokens`` loss-bearing tokens.  Examples are cut where that saves
     padding; every token lies in exactly one piece.  The packing runs inside
     the tasks that read the rows, without a shuffle, and pads only where a
-    limit other than the tokens binds or a task's rows end.
+    limit other than the tokens binds or a task's rows end.  Each Python worker
+    keeps the ids of about ``cached_chunks`` words, some 200 bytes each.
 
     Returns one row per piece: ``id_col``, ``start`` (tokens of the example
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit token ids),
@@ -208,7 +215,7 @@ def pack_examples(
     id_type = examples.schema[id_col].dataType
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = chunk_tokenizer(tokenizer_file)
+        tokenizer = chunk_tokenizer(tokenizer_file, cached_chunks)
         packer = Packer(limits, pool, TaskContext.get().partitionId() << 33)
         names = ["id", "start", "length", "ids", "example_tokens", "sequence_id", "offset", "loss_tokens"]
         kinds = None

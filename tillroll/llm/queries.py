@@ -39,7 +39,8 @@ def read_texts(spark: SparkSession, data_dir: str, name: str, batch_rows: int =
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, one row per piece with its ids' CRC-32."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack_examples(read_texts(spark, data_dir, "documents"), tokenizer, max_segments=2048)
+    pieces = pack_examples(read_texts(spark, data_dir, "documents"), tokenizer, max_segments=2048,
+                           cached_chunks=500_000)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
 
