@@ -12,7 +12,7 @@ from tests.conftest import duck_for
 from tests.rows import assert_matches_sql, assert_same_rows, spark_rows
 from tillroll.operators import events as ev
 from tillroll.plans import messages as msg, streams
-from tillroll.sources.messages import read_message_stream
+from tillroll.sources.messages import MESSAGE_SCHEMA, read_message_stream
 from tillroll.streaming import archive, kpis
 from tillroll.streaming.sinks import read_stream_table, start_table_stream, wait_for_queries
 
@@ -87,6 +87,21 @@ def test_restart_counts_every_message_once(spark, sf0001):
     assert_same_rows(spark_rows(tables["window_kpis"]), spark_rows(expected))
 
 
+def test_state_of_live_kpis_has_few_partitions(spark):
+    # one made-up sale message
+    root, key, text = _fresh(), "spark.sql.shuffle.partitions", b'{"transaction_id": 1, "timestamp": "2024-01-01T00:00:00Z", "units": 2}'
+    spark.createDataFrame([(0, 1, None, bytearray(text))], MESSAGE_SCHEMA).write.parquet(f"{root}/log")
+    before = spark.conf.get(key)
+    spark.conf.set(key, 40)
+    try:
+        tables = kpis.run_live_kpis(spark, f"{root}/log", f"{root}/out", f"{root}/ckpt", "complete", {"availableNow": True}, names=("window_kpis",))
+        assert spark.conf.get(key) == "40"
+    finally:
+        spark.conf.set(key, before)
+    assert [r.units_sold for r in tables["window_kpis"].collect()] == [2, 2, 2]
+    assert len([p for p in os.listdir(f"{root}/ckpt/window_kpis/state/0") if p.isdigit()]) == kpis.STATE_PARTITIONS
+
+
 def test_event_archive_exactly_once(spark, sf0001):
     got = streams.event_archive(spark, sf0001, _fresh())
     decoded = msg.decode_messages(spark, sf0001)

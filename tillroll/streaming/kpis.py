@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import events as ev
 from tillroll.sources.messages import read_message_stream
-from tillroll.streaming.sinks import read_stream_table, start_table_stream, wait_for_queries
+from tillroll.streaming.sinks import read_stream_table, start_table_stream, state_partitions, wait_for_queries
 
 KPI_KEYS = {
     "window_kpis": ["window_start"],
@@ -30,6 +30,7 @@ KPI_KEYS = {
 
 # Rows of each table that the console shows at a trigger; the tables themselves are whole.
 SHOWN_ROWS = {"window_kpis": 5, "window_sales_by_country": 10, "window_sales_by_category": 10}
+STATE_PARTITIONS = 16  # the state has rows for the time covered, not for each message
 CONSOLE = threading.Lock()  # the queries run side by side; their tables are shown one after another
 
 
@@ -90,9 +91,10 @@ def start_live_kpis(
     events, complete = ev.decode_messages(messages), mode == "complete"
     frames = {n: ev.pane_sums(events, *KPI_KEYS[n][1:]) for n in names} if complete else kpi_frames(events)
     spark.streams.resetTerminated()
-    return [start_table_stream(frames[n], n, f"{out_root}/{n}", f"{checkpoint_root}/{n}", mode, trigger,
-                               windows_in_order(n) if complete else None, on_console(n) if console else None)
-            for n in names]
+    with state_partitions(spark, STATE_PARTITIONS):
+        return [start_table_stream(frames[n], n, f"{out_root}/{n}", f"{checkpoint_root}/{n}", mode, trigger,
+                                   windows_in_order(n) if complete else None, on_console(n) if console else None)
+                for n in names]
 
 
 def run_live_kpis(spark: SparkSession, source: str, out_root: str, checkpoint_root: str,

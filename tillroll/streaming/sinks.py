@@ -12,7 +12,8 @@ attempt instead of adding rows twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import contextlib
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,22 @@ def _writer(path: str, mode: str, arrange: Callable[[DataFrame], DataFrame] | No
     return write
 
 
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Streams started inside keep their state in at most ``most`` partitions.
+
+    Each trigger writes a file for every partition of the state, however few
+    rows changed.  A restarted stream keeps the number in its checkpoint.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(int(before), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_table_stream(
     df: DataFrame,
     name: str,
