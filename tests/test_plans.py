@@ -6,7 +6,7 @@ from tillroll.operators import marts
 from tillroll.operators.cleaning import deduplicate, valid_lines
 from tillroll.operators.conforming import conform
 from tillroll.operators.history import line_versions
-from tillroll.operators.quality import duplicate_conflicts
+from tillroll.operators.quality import column_profile, duplicate_conflicts
 from tillroll.plans import messages, sales
 from tillroll.sources.csv_files import read_csv, write_csv
 
@@ -83,3 +83,10 @@ def test_large_partitions_become_several_csv_files(spark, tmp_path):
 def test_spellings_are_looked_for_in_the_given_values(spark):
     df, listed = spark.createDataFrame([("cafe",)], "name string"), spark.createDataFrame([("Café",)], "name string")
     assert conform(df, {"name": listed}, df.union(listed)).collect()[0].name == "Café"
+
+
+def test_column_profile_counts_ids_as_numbers_and_one_column_at_a_time(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/pos_lines.parquet")
+    scans = [line.split("ReadSchema:")[1].strip() for line in _plan(column_profile(raw)).splitlines() if "FileScan parquet" in line]
+    assert sorted(scans) == sorted(f"struct<{name}:{kind}>" for name, kind in raw.dtypes)
+    assert "cast(transaction_id" not in _plan(column_profile(raw))
