@@ -90,3 +90,10 @@ def test_column_profile_counts_ids_as_numbers_and_one_column_at_a_time(spark, sf
     scans = [line.split("ReadSchema:")[1].strip() for line in _plan(column_profile(raw)).splitlines() if "FileScan parquet" in line]
     assert sorted(scans) == sorted(f"struct<{name}:{kind}>" for name, kind in raw.dtypes)
     assert "cast(transaction_id" not in _plan(column_profile(raw))
+
+
+def test_lines_with_an_id_are_shuffled_before_they_are_sorted(spark, sf001):
+    lines = [line.strip(" :+-*") for line in _plan(sales.silver(spark, sf001)).splitlines()]
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(transaction_id" in line)
+    scan = next(i for i, line in enumerate(lines) if i > exchange and "FileScan" in line)
+    assert not any("Sort" in line or "WindowGroupLimit" in line for line in lines[exchange:scan])

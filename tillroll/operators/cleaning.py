@@ -138,5 +138,13 @@ def silver_lines(valid: DataFrame) -> DataFrame:
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
-    """Raw landed lines -> silver: standardise, type, validate, dedup, add line total and calendar."""
-    return silver_lines(valid_typed_lines(raw))
+    """Raw landed lines -> silver: standardise, type, validate, dedup, add line total and calendar.
+
+    Few lines share an id, so sorting before the shuffle would drop little and
+    spill much: lines with an id are shuffled first, then sorted once in small
+    partitions.  Lines without an id are one group, whatever its size; they are
+    limited before their shuffle, and told apart before anything is parsed.
+    """
+    keyed, unkeyed = (valid_typed_lines(raw.filter(has_id)) for has_id in (
+        F.col("transaction_id").isNotNull(), F.col("transaction_id").isNull()))
+    return silver_lines(keyed.repartition("transaction_id")).unionByName(silver_lines(unkeyed))
